@@ -34,6 +34,7 @@ def build_session(master: str = "local[8]", app: str = "courtwise", **conf: str)
     settings = {
         **RECOMMENDED_CONF,
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         **conf,
     }
