@@ -129,9 +129,10 @@ def parse_mixed_times(df: DataFrame, cols: Iterable[str], suffix: str | None = N
 def clock_text_expr(seconds: str | Column) -> Column:
     """Seconds of day to ``HH:mm:ss``; the end of day (86,400) prints as ``00:00:00``."""
     s = _c(seconds)
-    return F.format_string(
+    text = F.format_string(
         "%02d:%02d:%02d", ((s / 3600).cast("int") % 24), ((s % 3600) / 60).cast("int"), (s % 60).cast("int")
     )
+    return F.when(s.isNotNull(), text)
 
 
 def clock_text_seconds_expr(col: str | Column) -> Column:

@@ -467,11 +467,8 @@ DUPLICATE_BOOKING_REPORT_SQL = _with(
         SELECT *, CAST(regexp_extract(banen, '(\\d+)$', 1) AS BIGINT) AS c, CAST(startdatum AS DATE) AS d
         FROM court_usage
     ),
-    copies AS (
-        SELECT c, d, count(*) AS n FROM raw GROUP BY ALL
-    ),
     per_day AS (
-        SELECT court_number, reservation_date, count(*) AS raw_rows,
+        SELECT court_number, reservation_date, count(*) AS raw_rows, count(start_time) AS timed,
                count(DISTINCT start_time) AS starts FROM staged GROUP BY 1, 2
     ),
     distinct_rows AS (
@@ -480,7 +477,7 @@ DUPLICATE_BOOKING_REPORT_SQL = _with(
     SELECT p.court_number, p.reservation_date, CAST(p.raw_rows AS BIGINT) AS raw_rows,
            CAST(p.raw_rows - r.n AS BIGINT) AS exact_repeats, CAST(p.raw_rows - p.starts AS BIGINT) AS shared_starts
     FROM per_day p JOIN distinct_rows r ON r.c = p.court_number AND r.d = p.reservation_date
-    WHERE p.raw_rows - r.n > 0 OR p.raw_rows - p.starts > 0""",
+    WHERE p.raw_rows - r.n > 0 OR p.timed > p.starts""",
 )
 
 BOOKING_CANCELLATION_RATE_SQL = f"""

@@ -327,7 +327,9 @@ def duplicate_booking_report(raw_bookings: DataFrame) -> DataFrame:
     Exact repeats are counted by first collapsing identical raw rows (a
     partial aggregation, so a large group of copies shrinks on the map
     side), then counting per court-day with the staged court, date and
-    start time.
+    start time. A court-day is reported when it has an exact repeat or two
+    rows with the same (non-NULL) start time; ``shared_starts`` counts rows
+    minus distinct non-NULL start times.
     """
     raw_cols = raw_bookings.columns
     copies = raw_bookings.groupBy(*[F.col(f"`{c}`") for c in raw_cols]).agg(F.count(F.lit(1)).alias("__n"))
@@ -341,6 +343,7 @@ def duplicate_booking_report(raw_bookings: DataFrame) -> DataFrame:
         F.sum("__n").cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("__distinct_rows"),
         F.countDistinct("start_time").alias("__starts"),
+        F.sum(F.when(F.col("start_time").isNotNull(), F.col("__n"))).alias("__timed_rows"),
     )
     out = agg.select(
         "court_number",
@@ -348,8 +351,9 @@ def duplicate_booking_report(raw_bookings: DataFrame) -> DataFrame:
         "raw_rows",
         (F.col("raw_rows") - F.col("__distinct_rows")).alias("exact_repeats"),
         (F.col("raw_rows") - F.col("__starts")).alias("shared_starts"),
+        (F.coalesce(F.col("__timed_rows"), F.lit(0)) > F.col("__starts")).alias("__shared"),
     )
-    return out.filter((F.col("exact_repeats") > 0) | (F.col("shared_starts") > 0))
+    return out.filter((F.col("exact_repeats") > 0) | F.col("__shared")).drop("__shared")
 
 
 # --- Text normalisation reports ------------------------------------------------------------
