@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtwise.operators.contract import guard_schema_change
 from courtwise.sources import fs
@@ -178,6 +179,22 @@ def _touched_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+def partition_values(spark: SparkSession, path: str, partition_col: str, kind: str = "date") -> list:
+    """Values of a partition column, read from the folder names (no data scan)."""
+    prefix = f"{partition_col}="
+    values = [n[len(prefix):] for n in fs.list_names(spark, path) if n.startswith(prefix)]
+    return sorted(_parse(v, kind) for v in values)
+
+
+def _mark(spark: SparkSession, path: str, target: DataFrame, date_col: str):
+    """Latest ``date_col`` of the target: from partition folder names when it is the partition column."""
+    if isinstance(target.schema[date_col].dataType, T.DateType):
+        values = partition_values(spark, path, date_col, "date")
+        if values:
+            return values[-1]
+    return high_water_mark(target, date_col)
+
+
 def load_delete_insert(
     spark: SparkSession,
     path: str,
@@ -191,10 +208,12 @@ def load_delete_insert(
 
     The mark is the target's latest ``date_col``; source rows dated after
     ``mark - lookback_days`` are new. Next state: target rows whose key is
-    not among the new rows, unchanged, plus all new rows. Only partitions
-    (``date_col`` values) that gain or lose rows are rewritten. An absent or
-    empty target loads everything. With ``unique_key`` a repeated key among
-    the new rows fails the run (the merge strategy).
+    not among the new rows, unchanged, plus all new rows. The table is
+    partitioned by ``date_col`` and only partitions that gain or lose rows
+    are rewritten. An absent or empty target loads everything. With
+    ``unique_key`` a repeated key among the new rows fails the run (the
+    merge strategy). The new rows are computed once and stored in the
+    run's staging folder, which cuts their lineage.
     """
     keys = [key] if isinstance(key, str) else list(key)
     resume_pending(spark, path)
@@ -205,18 +224,23 @@ def load_delete_insert(
         return spark.read.parquet(path)
     target = target.select(*source.columns)
     guard_schema_change(target.schema, source.schema)
-    mark = high_water_mark(target, date_col)
+    mark = _mark(spark, path, target, date_col)
     new = source if mark is None else source.filter(F.col(date_col) > F.lit(_cut(mark, lookback_days)))
-    _check_unique(new, keys, unique_key)
-    new_keys = new.select(*keys).distinct()
-    replaced = target.join(new_keys, keys, "left_semi")
-    touched = sorted(set(_touched_values(new, date_col)) | set(_touched_values(replaced, date_col)))
-    if not touched:
-        return spark.read.parquet(path)
-    kept = target.filter(F.col(date_col).isin(touched)).join(new_keys, keys, "left_anti")
-    next_state = kept.unionByName(new)
-    kind = "date" if isinstance(touched[0], dt.date) else "text"
-    _staged_rewrite(spark, path, next_state, date_col, touched, kind)
+    run = uuid.uuid4().hex[:12]
+    delta_path = path.rstrip("/") + f"__staging/{run}-new"
+    new.write.mode("overwrite").parquet(delta_path)
+    new = spark.read.parquet(delta_path)
+    try:
+        _check_unique(new, keys, unique_key)
+        new_keys = new.select(*keys).distinct()
+        replaced = target.join(new_keys, keys, "left_semi")
+        touched = sorted(set(_touched_values(new, date_col)) | set(_touched_values(replaced, date_col)))
+        if touched:
+            kept = target.filter(F.col(date_col).isin(touched)).join(new_keys, keys, "left_anti")
+            kind = "date" if isinstance(touched[0], dt.date) else "text"
+            _staged_rewrite(spark, path, kept.unionByName(new), date_col, touched, kind)
+    finally:
+        fs.remove_own(spark, delta_path)
     return spark.read.parquet(path)
 
 

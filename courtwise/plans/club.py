@@ -17,7 +17,11 @@ from courtwise.plans import dimensions as dims
 from courtwise.plans import facts
 from courtwise.plans import occupancy as occ
 from courtwise.plans import staging as stg
-from courtwise.sources.scan import scan_source
+from courtwise.sources import fs
+from courtwise.sources.scan import scan_source, source_path
+
+# Published tables that need a source some club exports lack.
+TABLE_EXTRA_SOURCES = {"fct_tournament_entries": ("tournament_entries",)}
 
 
 class Club:
@@ -29,6 +33,13 @@ class Club:
     def raw(self, name: str) -> DataFrame:
         return scan_source(self.spark, self.source_dir, name)
 
+    def has_source(self, name: str) -> bool:
+        return fs.exists(self.spark, source_path(self.source_dir, name))
+
+    def buildable(self, table: str) -> bool:
+        """Whether the sources a published table needs are present in the folder."""
+        return all(self.has_source(s) for s in TABLE_EXTRA_SOURCES.get(table, ()))
+
     # --- staging ---------------------------------------------------------------
     @cached_property
     def staged_bookings(self) -> DataFrame:
@@ -62,6 +73,10 @@ class Club:
     def staged_matches(self) -> DataFrame:
         return stg.stage_matches(self.raw("matches"))
 
+    @cached_property
+    def staged_entries(self) -> DataFrame:
+        return stg.stage_tournament_entries(self.raw("tournament_entries"))
+
     @cached_property
     def staged_invoices(self) -> DataFrame:
         return stg.stage_invoices(self.raw("invoices"))
@@ -145,6 +160,10 @@ class Club:
     def matches(self) -> DataFrame:
         return facts.matches(self.staged_matches, self.dim_tournaments)
 
+    @cached_property
+    def tournament_entries(self) -> DataFrame:
+        return facts.tournament_entries(self.staged_entries, self.dim_tournaments, self.dim_members)
+
     @cached_property
     def invoices(self) -> DataFrame:
         return facts.invoices(self.staged_invoices, self.dim_members)
@@ -181,6 +200,7 @@ class Club:
             "fct_hourly_weather_usage": lambda: self.hourly_weather_usage,
             "fct_lessons": lambda: self.lessons,
             "fct_matches": lambda: self.matches,
+            "fct_tournament_entries": lambda: self.tournament_entries,
             "fct_invoices": lambda: self.invoices,
             "fct_invoice_line_items": lambda: self.invoice_line_items,
             "fct_sales_transactions": lambda: self.sales_transactions,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtwise.operators.contract import enforce_contract
 from courtwise.params import DEFAULT_PARAMS
 from courtwise.plans import audits as club_audits
+from courtwise.plans import build
 from courtwise.plans import occupancy as occ
 from courtwise.plans import reports
 from courtwise.plans.club import Club
@@ -339,3 +340,10 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return club_audits.audit_report(_club(spark, source_dir))
 
+
+
+# --- Whole warehouse ------------------------------------------------------------------------
+
+def full_club_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, audit and (when clean) publish every table into a fresh warehouse folder."""
+    return build.full_club_build(spark, source_dir, new_work_path(spark, "warehouse"), DEFAULT_PARAMS)
