@@ -22,11 +22,21 @@ from courtwise.sources.sinks import publish
 BOM = "\ufeff"
 
 
+# Marks a quoted empty field while parsing, so it stays an empty string
+# while an unquoted empty field becomes NULL.
+_QUOTED_EMPTY = "\u0001courtwise-empty\u0001"
+
+
 def ingest_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
-    """Read headed CSV text as strings; fields may be quoted and span lines."""
+    """Read headed CSV text as strings; fields may be quoted and span lines.
+
+    An unquoted empty field is NULL; a quoted empty field (``""``) is the
+    empty string.
+    """
     df = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("emptyValue", _QUOTED_EMPTY)
         .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -38,7 +48,12 @@ def ingest_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ",")
     first = df.columns[0]
     if first.startswith(BOM):
         df = df.withColumnRenamed(first, first[len(BOM):])
-    return df
+    return df.select(
+        *[
+            F.when(F.col(f"`{c}`") == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
+            for c in df.columns
+        ]
+    )
 
 
 def sanitize_name(name: str) -> str:
