@@ -73,16 +73,19 @@ def clear_partitions(spark: SparkSession, path: str, partition_col: str, values:
     spark.sql(
         f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
     )
+    empty = f"{name}_none"
+    spark.createDataFrame([], T.StructType(data_cols)).createOrReplaceTempView(empty)
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         select = ", ".join(f"`{f.name}`" for f in data_cols)
         for v in values:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = {_sql_literal(v)}) "
-                f"SELECT {select} FROM {name} WHERE false"
+                f"SELECT {select} FROM {empty}"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(empty)
 
 
 def _overwrite_partitions(spark: SparkSession, path: str, staged: DataFrame, partition_col: str) -> None:
