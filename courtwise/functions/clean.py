@@ -103,8 +103,14 @@ def normalize_clock_12h(df: DataFrame, cols: Iterable[str], suffix: str | None =
     return _apply(df, cols, clock_12h_expr, suffix)
 
 
-_CLOCK = r"(\d{1,2}):(\d{2})(?::(\d{2}))?"
-_MIXED = rf"^(?:\d{{4}}-\d{{2}}-\d{{2}}[ T])?{_CLOCK}"
+def _clock_parts_seconds(clock: Column) -> Column:
+    """Seconds of day of an ``H[H]:mm[:ss]`` text; NULL for any other text.
+
+    One zone-free timestamp parse on a fixed day, kept small because the
+    optimizer may copy this expression into pushed-down filters.
+    """
+    ts = F.try_to_timestamp(F.concat(F.lit("1970-01-01 "), clock), F.lit("yyyy-MM-dd H:mm[:ss]"))
+    return (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("int")
 
 
 def mixed_time_seconds_expr(col: str | Column) -> Column:
@@ -112,14 +118,9 @@ def mixed_time_seconds_expr(col: str | Column) -> Column:
 
     Text of neither shape is NULL.
     """
-    c = F.trim(_c(col))
-    ok = c.rlike(_MIXED + r"$")
-    h = F.regexp_extract(c, _MIXED, 1).try_cast("int")
-    m = F.regexp_extract(c, _MIXED, 2).try_cast("int")
-    s = F.regexp_extract(c, _MIXED, 3)
-    sec = F.when(s == "", F.lit(0)).otherwise(s.try_cast("int"))
-    valid = ok & (h < 24) & (m < 60) & (sec < 60)
-    return F.when(valid, h * 3600 + m * 60 + sec)
+    t = F.trim(_c(col))
+    clock = F.when(F.substring(t, 5, 1) == "-", F.substring(t, 12, 8)).otherwise(t)
+    return _clock_parts_seconds(clock)
 
 
 def parse_mixed_times(df: DataFrame, cols: Iterable[str], suffix: str | None = None) -> DataFrame:
@@ -129,22 +130,18 @@ def parse_mixed_times(df: DataFrame, cols: Iterable[str], suffix: str | None = N
 def clock_text_expr(seconds: str | Column) -> Column:
     """Seconds of day to ``HH:mm:ss``; the end of day (86,400) prints as ``00:00:00``."""
     s = _c(seconds)
-    text = F.format_string(
-        "%02d:%02d:%02d", ((s / 3600).cast("int") % 24), ((s % 3600) / 60).cast("int"), (s % 60).cast("int")
-    )
-    return F.when(s.isNotNull(), text)
+
+    def two(v: Column) -> Column:
+        return F.lpad(v.cast("string"), 2, "0")
+
+    hours = F.pmod(F.floor(s / 3600), F.lit(24))
+    minutes = F.floor(F.pmod(s, F.lit(3600)) / 60)
+    return F.concat(two(hours), F.lit(":"), two(minutes), F.lit(":"), two(F.pmod(s, F.lit(60))))
 
 
 def clock_text_seconds_expr(col: str | Column) -> Column:
     """Seconds of day of an ``HH:mm[:ss]`` text, NULL when malformed."""
-    c = F.trim(_c(col))
-    pat = rf"^{_CLOCK}$"
-    h = F.regexp_extract(c, pat, 1)
-    m = F.regexp_extract(c, pat, 2)
-    s = F.regexp_extract(c, pat, 3)
-    ok = c.rlike(pat)
-    sec = F.when(s != "", s.try_cast("int")).otherwise(F.lit(0))
-    return F.when(ok, h.try_cast("int") * 3600 + m.try_cast("int") * 60 + sec)
+    return _clock_parts_seconds(F.trim(_c(col)))
 
 
 # --- Dates and numbers -------------------------------------------------------
