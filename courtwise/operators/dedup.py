@@ -1,34 +1,22 @@
 """One row per key, chosen by an explicit order.
 
-Both operators aggregate instead of ranking: ``min`` over a struct whose
-leading fields encode the order. The aggregate runs partially on the map
-side, so repeated copies of a row collapse before the shuffle, and a hot
-key that holds a large share of the rows never lands whole in one task.
+Both operators keep the ``row_number() == 1`` shape. Spark plans it with a
+``WindowGroupLimit`` on each side of the shuffle: every map task keeps
+only its best row per key before anything is exchanged, so repeated
+copies collapse early and a hot key that holds a large share of the rows
+never reaches one task whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 Order = Sequence[tuple[str, str]]
 
 
-def _descending(col: Column, dtype: T.DataType, name: str) -> Column:
-    if isinstance(dtype, T.DateType):
-        return -F.unix_date(col)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return -F.unix_micros(col)
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)):
-        return -col
-    if isinstance(dtype, T.BooleanType):
-        return ~col
-    raise TypeError(f"descending order on {name} of type {dtype.simpleString()} is not supported")
-
-
 def dedup_first(df: DataFrame, keys: Sequence[str], order: Order = (), nulls_last: bool = True) -> DataFrame:
     """Keep, per ``keys``, the row that sorts first by ``order``.
 
@@ -38,26 +26,20 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order: Order = (), nulls_las
     Exact copies collapse to one row.
     """
     keys = list(keys)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    others = [c for c in df.columns if c not in keys]
-    fields: list[Column] = []
-    for i, (name, direction) in enumerate(order):
-        col = F.col(name)
-        flag = col.isNull() if nulls_last else col.isNotNull()
-        value = col if direction == "asc" else _descending(col, types[name], name)
-        fields += [flag.alias(f"__o{i}_null"), value.alias(f"__o{i}")]
-    for i, name in enumerate(others):
-        col = F.col(name)
-        flag = col.isNull() if nulls_last else col.isNotNull()
-        fields += [flag.alias(f"__t{i}_null"), col.alias(f"__t{i}")]
-    if not others:
+    ordered = [name for name, _ in order]
+    others = [c for c in df.columns if c not in keys and c not in ordered]
+    if not ordered and not others:
         return df.select(*keys).distinct()
-    best = F.min(F.struct(*fields)).alias("__best")
-    picked = df.groupBy(*keys).agg(best)
-    index = {name: i for i, name in enumerate(others)}
-    return picked.select(
-        *[F.col(c) if c in keys else F.col("__best").getField(f"__t{index[c]}").alias(c) for c in df.columns]
-    )
+
+    def sort_key(name: str, direction: str):
+        col = F.col(name)
+        if direction == "desc":
+            return col.desc_nulls_last() if nulls_last else col.desc_nulls_first()
+        return col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
+
+    spec = [sort_key(n, d) for n, d in order] + [sort_key(c, "asc") for c in others]
+    w = Window.partitionBy(*keys).orderBy(*spec)
+    return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
 
 
 def dedup_stable(df: DataFrame, keys: Sequence[str]) -> DataFrame:
