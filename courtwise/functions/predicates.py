@@ -54,3 +54,8 @@ def precipitation_alerts(df: DataFrame, col: str = "precipitation", mm: float =
 def equals_expr(col: str | Column, value: str) -> Column:
     """Exact, case-sensitive equality; NULL in gives NULL out."""
     return _c(col) == F.lit(value)
+
+
+def derive_flags(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Add boolean flag columns from named rules; NULL inputs give NULL flags."""
+    return df.withColumns(rules)

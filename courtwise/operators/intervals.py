@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtwise.operators.dedup import dedup_first
 from courtwise.params import SECONDS_PER_DAY
 
 
@@ -59,15 +60,30 @@ def interval_gaps(df: DataFrame, keys: Sequence[str], start: str, end: str) -> D
     )
 
 
-_SLOT = T.StructType(
-    [
-        T.StructField("slot_start", T.IntegerType()),
-        T.StructField("slot_end", T.IntegerType()),
-        T.StructField("slot_type", T.StringType()),
-        T.StructField("slot_description", T.StringType()),
-        T.StructField("slot_booking_id", T.StringType()),
-    ]
-)
+def edge_gaps(df: DataFrame, keys: Sequence[str], start: str, end: str, open_s: int, close_s: int) -> DataFrame:
+    """Free time from opening to the first start and from the last end to closing, when not empty.
+
+    ``df`` holds non-overlapping intervals. Returns ``keys``, ``gap_start``,
+    ``gap_end``; one aggregate per group.
+    """
+    bounds = df.groupBy(*keys).agg(F.min(start).alias("__first"), F.max(end).alias("__last"))
+    head = bounds.select(*keys, F.lit(open_s).alias("gap_start"), F.col("__first").alias("gap_end")).filter(
+        F.col("gap_end") > F.col("gap_start")
+    )
+    tail = bounds.select(*keys, F.col("__last").alias("gap_start"), F.lit(close_s).alias("gap_end")).filter(
+        F.col("gap_end") > F.col("gap_start")
+    )
+    return head.unionByName(tail)
+
+
+def empty_days(grid: DataFrame, bookings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Grid cells without any booking (an anti-join on the day keys)."""
+    return grid.join(bookings.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def prefer_real_slot(slots: DataFrame, keys: Sequence[str], start: str, booking_id: str) -> DataFrame:
+    """One slot per ``keys`` + ``start``: a real booking ahead of filler (NULL id)."""
+    return dedup_first(slots, [*keys, start], [(booking_id, "asc")])
 
 
 def _slot(cond: Column, s: Column, e: Column, kind: Column, text: Column, booking: Column) -> Column:

@@ -185,8 +185,14 @@ FCT_COURT_USAGE_COLUMNS = (
 )
 
 
-def _count_type(types: tuple[str, ...]):
-    return F.count_if(F.col("reservation_type").isin(*types))
+def playable_slots(slots: DataFrame, params: ClubParams, hourly: bool = False) -> DataFrame:
+    """Slots outside winter breaks; the hourly rollup also drops closed and untyped slots."""
+    kept = slots.filter(~F.col("is_winter_break"))
+    if hourly:
+        kept = kept.filter(
+            F.col("reservation_type").isNotNull() & (F.col("reservation_type") != F.lit(params.closed_type))
+        )
+    return kept
 
 
 def daily_court_stats(slots: DataFrame, params: ClubParams) -> DataFrame:
@@ -199,7 +205,7 @@ def daily_court_stats(slots: DataFrame, params: ClubParams) -> DataFrame:
     available = F.col("reservation_type") == F.lit(params.available_type)
     minutes = F.col("duration_in_mins").cast("bigint")
     agg = (
-        slots.filter(~F.col("is_winter_break"))
+        playable_slots(slots, params)
         .groupBy(*DAY_KEYS)
         .agg(
             F.count_if(booked).alias("booked_slots"),
@@ -243,7 +249,7 @@ def minute_weighted_daily_utilization(slots: DataFrame, params: ClubParams) -> D
     available = F.col("reservation_type") == F.lit(params.available_type)
     minutes = F.col("duration_in_mins").cast("bigint")
     agg = (
-        slots.filter(~F.col("is_winter_break"))
+        playable_slots(slots, params)
         .groupBy(*DAY_KEYS)
         .agg(
             F.coalesce(F.sum(F.when(booked, minutes)), F.lit(0)).cast("bigint").alias("booked_minutes"),
@@ -261,11 +267,7 @@ def hourly_slot_counts(slots: DataFrame, params: ClubParams) -> DataFrame:
     A slot belongs wholly to the hour it starts in; an hour in which no
     playable slot starts has no row. Closed and untyped slots are left out.
     """
-    playable = slots.filter(
-        ~F.col("is_winter_break")
-        & F.col("reservation_type").isNotNull()
-        & (F.col("reservation_type") != F.lit(params.closed_type))
-    )
+    playable = playable_slots(slots, params, hourly=True)
     booked = F.col("reservation_type").isin(*params.booked_types)
     available = F.col("reservation_type") == F.lit(params.available_type)
     return (

@@ -338,7 +338,12 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return club_audits.audit_report(_club(spark, source_dir))
+    """All audits summarised; the slot tiling they share is stored once first."""
+    club = _club(spark, source_dir)
+    work = new_work_path(spark, "audit_report")
+    for hub in ("reservations", "slots"):
+        materialize(club, hub, f"{work}/_hub_{hub}")
+    return club_audits.audit_report(club)
 
 
 

@@ -198,3 +198,19 @@ def test_tiling_plan_has_no_python_and_one_day_exchange(spark):
     plan = slots._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
     assert "Window" in plan
+
+
+def test_edge_gaps_empty_days_and_slot_preference(spark):
+    from courtwise.operators.intervals import edge_gaps, empty_days, interval_gaps, prefer_real_slot
+    from courtwise.operators.sets import union_distinct, union_violations
+
+    kept = spark.createDataFrame([(1, 0, 32400, 36000), (1, 0, 43200, 82800)], "c long, d int, s int, e int")
+    gaps = sorted((r.gap_start, r.gap_end) for r in edge_gaps(kept, ["c", "d"], "s", "e", 28800, 82800).collect())
+    assert gaps == [(28800, 32400)]
+    middle = [(r.gap_start, r.gap_end) for r in interval_gaps(kept, ["c", "d"], "s", "e").collect()]
+    assert middle == [(36000, 43200)]
+    grid = spark.createDataFrame([(1, 0), (1, 1)], "c long, d int")
+    assert [(r.c, r.d) for r in empty_days(grid, kept, ["c", "d"]).collect()] == [(1, 1)]
+    slots = spark.createDataFrame([(1, 0, 100, None), (1, 0, 100, "b")], "c long, d int, s int, id string")
+    assert [r.id for r in prefer_real_slot(slots, ["c", "d"], "s", "id").collect()] == ["b"]
+    assert union_distinct([slots, slots]).count() == 2 and union_violations([slots, slots]).count() == 4
