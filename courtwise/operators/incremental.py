@@ -222,8 +222,18 @@ def load_delete_insert(
     resume_pending(spark, path)
     target = _read(spark, path)
     if target is None:
-        _check_unique(source, keys, unique_key)
-        _full_load(source, path, date_col)
+        if not unique_key:
+            _full_load(source, path, date_col)
+            return spark.read.parquet(path)
+        # Check the key on a stored copy, so the rows are computed only once.
+        delta_path = path.rstrip("/") + f"__staging/{uuid.uuid4().hex[:12]}-first"
+        source.write.mode("overwrite").parquet(delta_path)
+        try:
+            staged = spark.read.parquet(delta_path)
+            _check_unique(staged, keys, unique_key)
+            _full_load(staged, path, date_col)
+        finally:
+            fs.remove_own(spark, delta_path)
         return spark.read.parquet(path)
     target = target.select(*source.columns)
     guard_schema_change(target.schema, source.schema)
