@@ -22,7 +22,7 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order: Order = (), nulls_las
 
     ``order`` lists ``(column, "asc" | "desc")`` pairs. Remaining ties are
     broken by the other columns in ascending order, so the survivor is
-    deterministic and an oracle can repeat it. NULLs sort last by default.
+    deterministic and any other engine can repeat it. NULLs sort last by default.
     Exact copies collapse to one row.
     """
     keys = list(keys)
