@@ -106,6 +106,12 @@ def lesson_booking_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
     return occ.lesson_booking_clashes(club.staged_lessons, club.surviving_bookings)
 
 
+def court_gap_fragmentation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Free gaps between bookings per court and month, with the short ones counted."""
+    club = _club(spark, source_dir)
+    return reports.court_gap_fragmentation(club.slots, club.params)
+
+
 def court_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Slots and minutes per court and slot type."""
     return reports.court_type_mix(_club(spark, source_dir).slots)

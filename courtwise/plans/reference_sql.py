@@ -338,6 +338,18 @@ COURT_TYPE_MIX_SQL = _with(
        CAST(sum(duration_in_mins) AS BIGINT) AS minutes FROM slots GROUP BY 1, 2""",
 )
 
+COURT_GAP_FRAGMENTATION_SQL = _with(
+    SLOTS,
+    """SELECT court_number, strftime(reservation_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS gaps,
+       CAST(sum(duration_in_mins) AS BIGINT) AS gap_minutes,
+       CAST(count_if(duration_in_mins < 60) AS BIGINT) AS short_gaps,
+       avg(duration_in_mins) AS avg_gap_minutes
+    FROM slots
+    WHERE NOT is_winter_break AND reservation_type = 'Beschikbaar'
+      AND start_time <> '08:00:00' AND end_time <> '23:00:00'
+    GROUP BY 1, 2""",
+)
+
 BUILD_FCT_HOURLY_WEATHER_USAGE_SQL = _with(HOURLY, "SELECT * FROM hourly")
 
 UTILIZATION_BY_WEATHER_SQL = _with(
@@ -933,6 +945,7 @@ REFERENCE_SQL: dict[str, str] = {
     "monthly_court_utilization": MONTHLY_COURT_UTILIZATION_SQL,
     "minute_weighted_daily_utilization": MINUTE_WEIGHTED_DAILY_UTILIZATION_SQL,
     "court_type_mix": COURT_TYPE_MIX_SQL,
+    "court_gap_fragmentation": COURT_GAP_FRAGMENTATION_SQL,
     "build_fct_weather": BUILD_FCT_WEATHER_SQL,
     "build_fct_hourly_weather_usage": BUILD_FCT_HOURLY_WEATHER_USAGE_SQL,
     "utilization_by_weather": UTILIZATION_BY_WEATHER_SQL,

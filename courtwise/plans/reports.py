@@ -81,6 +81,27 @@ def court_type_mix(slots: DataFrame) -> DataFrame:
     )
 
 
+def court_gap_fragmentation(slots: DataFrame, params, short_minutes: int = 60) -> DataFrame:
+    """Free gaps between bookings per court and month, and how many are too short to sell.
+
+    A gap is a free slot that starts after opening and ends before closing,
+    so it lies between two bookings. Winter-break days are left out.
+    """
+    gaps = slots.filter(
+        ~F.col("is_winter_break")
+        & (F.col("reservation_type") == F.lit(params.available_type))
+        & (F.col("start_time") != F.lit(params.open_time))
+        & (F.col("end_time") != F.lit(params.close_time))
+    )
+    minutes = F.col("duration_in_mins").cast("bigint")
+    return gaps.groupBy("court_number", _month("reservation_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.sum(minutes).cast("bigint").alias("gap_minutes"),
+        F.count_if(minutes < short_minutes).alias("short_gaps"),
+        F.avg(minutes).cast("double").alias("avg_gap_minutes"),
+    )
+
+
 # --- Members ---------------------------------------------------------------------------
 
 def member_segment_activity(events: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def _raw_bookings(spark, rows):
     return spark.createDataFrame(records, schema)
 
 
-# Court 1 on 2023-06-15 as in the worked example; court 2 has no bookings that day
+# Made-up bookings: court 1 on 2023-06-15 as in the worked example; court 2 has no bookings that day
 # (it has one on another day so that it is part of the grid).
 WORKED = [
     ("Baan 1", DAY, "09:00", "10:00", "Gereserveerd", 1),
