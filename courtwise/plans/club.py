@@ -31,7 +31,11 @@ class Club:
         self.params = params
 
     def raw(self, name: str) -> DataFrame:
-        return scan_source(self.spark, self.source_dir, name)
+        """The declared scan of one source; built once per club, so the folder is listed once."""
+        cache = self.__dict__.setdefault("_raw", {})
+        if name not in cache:
+            cache[name] = scan_source(self.spark, self.source_dir, name)
+        return cache[name]
 
     def has_source(self, name: str) -> bool:
         return fs.exists(self.spark, source_path(self.source_dir, name))
