@@ -113,3 +113,20 @@ def add_interval_bounds(df: DataFrame, date: str, start: str, end: str) -> DataF
             "duration_in_mins": (F.floor(F.col(end) / 60) - F.floor(F.col(start) / 60)).cast("bigint"),
         }
     )
+
+
+def add_elapsed(df: DataFrame, unit: str, start: str, end: str | Column, out: str) -> DataFrame:
+    """Calendar boundaries crossed from ``start`` to ``end``.
+
+    ``unit`` is ``year`` (age, years at the club), ``month`` (tenure),
+    ``day`` (days to pay, rental days) or ``day_inclusive`` (tournament length).
+    """
+    exprs = {
+        "year": lambda: years_crossed_expr(start, end),
+        "month": lambda: months_crossed_expr(start, end),
+        "day": lambda: days_between_expr(start, end),
+        "day_inclusive": lambda: days_between_expr(start, end) + 1,
+    }
+    if unit not in exprs:
+        raise ValueError(f"unit must be one of {sorted(exprs)}")
+    return df.withColumn(out, exprs[unit]())

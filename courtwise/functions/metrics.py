@@ -32,3 +32,11 @@ def pct_half_up_expr(numerator: str | Column, denominator: str | Column, precisi
 def money_round_expr(value: str | Column, precision: int) -> Column:
     """Round a decimal half up to cents and fix its precision."""
     return F.round(_c(value), 2).cast(f"decimal({precision},2)")
+
+
+def add_amounts(df, spec: dict[str, tuple[Column, int]]):
+    """Add money columns ``{name: (expression, precision)}``, each rounded half up to cents.
+
+    A NULL operand gives a NULL amount (a missing late fee is not zero).
+    """
+    return df.withColumns({name: money_round_expr(expr, p) for name, (expr, p) in spec.items()})

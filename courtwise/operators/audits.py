@@ -164,3 +164,12 @@ def freshness_status(
     if warn_days is not None:
         status = status.when(age > warn_days, F.lit("warn"))
     return age, status.otherwise(F.lit("pass"))
+
+
+def audit_freshness(
+    df: DataFrame, col: str, as_of: dt.datetime, warn_days: int | None = 90, error_days: int | None = 365
+) -> DataFrame:
+    """One status row for a table: its newest ``col``, that row's age in days and pass/warn/error."""
+    newest = df.agg(F.max(F.col(col).cast("timestamp_ntz")).alias("newest"))
+    age, status = freshness_status(F.col("newest"), as_of, warn_days, error_days)
+    return newest.select("newest", age.alias("age_days"), status.alias("status"))

@@ -10,7 +10,7 @@ from courtwise.operators.incremental import load_append, load_delete_insert, loa
 from courtwise.plans.club import Club
 from courtwise.plans.contracts import schema_of
 from courtwise.sources import fs
-from courtwise.sources.sinks import publish
+from courtwise.sources.sinks import publish, publish_view
 
 # Partition column of each incrementally loaded table.
 PARTITION_OF = {
@@ -66,3 +66,17 @@ def load_table(club: Club, table: str, path: str) -> DataFrame:
         load_append(spark, path, contracted(club, table), "datetime")
         return spark.read.parquet(path)
     return publish_full(club, table, path)
+
+
+def register_views(club: Club, tables=None) -> list[str]:
+    """Expose the published tables to Spark SQL as temporary views, under their table names.
+
+    Nothing is computed or stored; each view is the contracted relation,
+    so SQL users query the same plans as the DataFrame jobs.
+    """
+    from courtwise.plans.contracts import PUBLISHED
+
+    names = [t for t in (tables or PUBLISHED) if club.buildable(t)]
+    for name in names:
+        publish_view(contracted(club, name), name)
+    return names

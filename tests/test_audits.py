@@ -83,3 +83,10 @@ def test_freshness(spark):
     age, status = freshness_status(F.col("newest"), as_of, 90, 365)
     got = [(r.age, r.status) for r in df.select(age.alias("age"), status.alias("status")).collect()]
     assert got == [(30, "pass"), (100, "warn"), (400, "error"), (None, "error")]
+
+
+def test_audit_freshness_row(spark):
+    as_of = dt.datetime(2025, 7, 15)
+    df = spark.createDataFrame([(as_of - dt.timedelta(days=100),), (as_of - dt.timedelta(days=400),)], "t timestamp_ntz")
+    r = au.audit_freshness(df, "t", as_of).first()
+    assert (r.age_days, r.status) == (100, "warn")

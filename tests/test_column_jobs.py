@@ -148,3 +148,20 @@ def test_date_spine_clamps(spark):
     spine = cal.date_spine(spark, dt.date(2024, 1, 5), dt.date(2024, 1, 1))
     assert [r.date_key for r in spine.collect()] == [dt.date(2024, 1, 5)]
     assert cal.date_spine(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 31)).count() == 31
+
+
+def test_elapsed_and_amounts(spark):
+    from decimal import Decimal
+
+    from courtwise.functions.metrics import add_amounts
+
+    df = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), dt.date(2024, 1, 3), Decimal("2.50"), None), (dt.date(2023, 12, 31), dt.date(2024, 1, 1),
+                                                                             Decimal("1.00"), Decimal("0.50"))],
+        "a date, b date, fee decimal(6,2), late decimal(6,2)",
+    )
+    df = cal.add_elapsed(df, "day_inclusive", "a", "b", "days")
+    df = cal.add_elapsed(df, "year", "a", "b", "years")
+    df = add_amounts(df, {"total": (F.col("fee") + F.col("late"), 7)})
+    rows = [(r.days, r.years, r.total) for r in df.collect()]
+    assert rows == [(3, 0, None), (2, 1, Decimal("1.50"))]

@@ -48,3 +48,12 @@ def test_results_ignore_input_partitioning(spark, club):
     a = sorted(tuple(r) for r in club.slots.select(*cols).collect())
     b = sorted(tuple(r) for r in shuffled.slots.select(*cols).collect())
     assert a == b
+
+
+def test_published_tables_as_sql_views(spark, club):
+    from courtwise.plans.publishing import register_views
+
+    names = register_views(club, ["fct_reservations", "fct_daily_court_stats"])
+    assert names == ["fct_reservations", "fct_daily_court_stats"]
+    n = spark.sql("SELECT count(*) AS n FROM fct_reservations WHERE duration_in_mins < 0").first().n
+    assert n == club.reservations.filter("duration_in_mins < 0").count()
