@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_path
 from .digest_index import DigestIndex
+from .language_models import identify, train
 from .pair_index_codec import decode_ids, encode_texts
+from .quality_outliers import judge_documents
 from .reply_trees import format_trees, read_loss_text, read_turns
 from .sequence_packing import pack_documents
 from .token_counts import count_tokens
@@ -78,3 +80,16 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.char_length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word statistics of every document and whether the quality rules keep it."""
+    judged = judge_documents(read(spark, sf_dir, "documents"), keep=["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out from learning."""
+    docs = read(spark, sf_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    models = train(docs.where(~F.col("held_out")))
+    return identify(docs, models, keep=["doc_id", "held_out"])
