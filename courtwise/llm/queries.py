@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_path
+from . import page_text, secret_scan
 from .digest_index import DigestIndex
 from .language_models import identify, train
 from .pair_index_codec import decode_ids, encode_texts
@@ -93,3 +94,20 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
     models = train(docs.where(~F.col("held_out")))
     return identify(docs, models, keep=["doc_id", "held_out"])
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where secrets lie in every document."""
+    docs = read(spark, sf_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train(docs), keep=["doc_id"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != "model")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, sf_dir, "pages")
+    found = page_text.extract_text(pages, page_text.train(pages), keep=["page_id", "url"])
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
