@@ -19,6 +19,7 @@ from .pair_index_codec import decode_ids, encode_texts
 from .quality_outliers import judge_documents
 from .reply_trees import format_trees, read_loss_text, read_turns
 from .sequence_packing import pack_documents
+from .shingle_join import near_duplicates
 from .token_counts import count_tokens
 
 TOKEN_LIMIT = 512
@@ -111,3 +112,8 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read(spark, sf_dir, "pages")
     found = page_text.extract_text(pages, page_text.train(pages), keep=["page_id", "url"])
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return near_duplicates(read(spark, sf_dir, "documents"), words=4, percent=85)
