@@ -5,11 +5,11 @@ share an n-gram among the first few of each, so only documents that meet
 there are compared. Their n-grams are cut into fragments of the hash range; the
 overlap of each fragment is counted separately and summed per pair.
 
-Documents with equal sets are one class from the start. In a group that
-shares a rare n-gram, all members are first compared with one of them;
-members that are then connected need no more comparison, and every pair
-that is not gets compared. So large groups of near copies take few
-comparisons, and no link between components is missed.
+Documents with equal sets are one class from the start. Where few
+documents share a rare n-gram, each pair is looked up. Larger groups, such
+as thousands of near copies, are never spelled out as pairs: they are dealt
+into blocks of bounded size, each two blocks of similar length meet in
+one task, and only links that connect something come out.
 
 How often an n-gram occurs only decides the order, never the result. It
 is counted over all documents, part by part; n-grams that occur once in
@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -36,10 +37,13 @@ from .components import connected_components
 from .per_text import map_texts, slices
 
 FRAGMENTS = 8
-COMMON = 10  # occurrences from which an n-gram counts as common
+COMMON = 4  # occurrences from which an n-gram counts as common
 ORDERED = 2_000_000  # n-grams, the most common, that the order tells apart
 BROADCAST_IDS = 2_000_000
 PART_NGRAMS = 4_000_000
+FEW = 64  # documents at one rare n-gram that are compared pair by pair
+BLOCK = 256
+COLUMNS = 8192
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -98,6 +102,57 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def linked_in_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that connect the documents of two blocks; links within what is connected are left out."""
+    ids, first, at = np.unique(rows["id"].to_numpy(), return_index=True, return_inverse=True)
+    sizes = rows["n"].to_numpy()[first]
+    overlap = np.zeros((len(ids), len(ids)), np.float64)
+    for _, part in rows.assign(at=at).groupby("fragment"):
+        owner = np.repeat(part["at"].to_numpy(), part["ngrams"].map(len))
+        _, column, times = np.unique(np.concatenate(part["ngrams"].to_list()), return_inverse=True, return_counts=True)
+        place = np.cumsum(times > 1) - 1  # only n-grams of several documents can overlap
+        owner, column = owner[times[column] > 1], place[column[times[column] > 1]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            low, high = np.searchsorted(column, (start, start + COLUMNS))
+            held = np.zeros((len(ids), COLUMNS), np.float32)
+            held[owner[low:high], column[low:high] - start] = 1
+            overlap += held @ held.T
+    alike = 100 * overlap >= percent * (sizes[:, None] + sizes[None] - overlap)
+    links, waiting = [], set(range(len(ids)))
+    while waiting:
+        reached = [waiting.pop()]
+        while reached:
+            node = reached.pop()
+            new = waiting.intersection(np.flatnonzero(alike[node]).tolist())
+            waiting -= new
+            reached += new
+            links += [(ids[node], ids[other]) for other in new]
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def links_of_large_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the documents sharing the n-grams of ``groups`` (``ngram, id, n, centre``)."""
+    clusters = connected_components(groups.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct())
+    by_size = Window.partitionBy("cluster").orderBy("n", "id")
+    members = (
+        groups.select("id", "n").distinct()
+        .join(clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id")
+        .withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK))
+    )
+    blocks = members.groupBy("cluster", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    later = blocks.select("cluster", F.col("block").alias("other"), F.col("low").alias("other_low"))
+    meetings = (
+        blocks.join(later, "cluster")
+        .where("block <= other").where(F.col("high") * 100 >= F.col("other_low") * percent)
+        .select("cluster", F.col("block").alias("one"), "other", F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    )
+    met = meetings.join(members, ["cluster", "block"]).join(sets, "id").select("cluster", "one", "other", "id", "n", "fragment", "ngrams")
+    kind = groups.schema["id"].dataType.simpleString()
+    return met.groupBy("cluster", "one", "other").applyInPandas(lambda rows: linked_in_block(rows, percent), f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row.
 
@@ -137,12 +192,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
         .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("first_ngrams").alias("first_ngrams"))
     )
     sharing = Window.partitionBy("ngram")
-    chance = F.struct(F.xxhash64("ngram", "id").alias("chance"), "id", "n")
     groups = stored(
         classes.select("id", "n", F.explode("first_ngrams").alias("ngram"))
-        .withColumns({"size": F.count("*").over(sharing), "centre": F.min(chance).over(sharing)})
-        .where("size > 1")
-        .select("ngram", "id", "n", F.col("centre.id").alias("centre"), F.col("centre.n").alias("centre_n")),
+        .withColumns({"size": F.count("*").over(sharing), "centre": F.min("id").over(sharing)})
+        .where("size > 1"),
         "ngram-groups",
     )
 
@@ -163,25 +216,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     compared = docs.join(ids, "id", "left_semi")
     sets = stored(map_texts(compared, "text", ["id"], "parts array<struct<fragment int, ngrams array<long>>>", cut).select("id", F.inline("parts")), "ngram-fragments")
 
-    def ordered(a: str, a_n: str, b: str, b_n: str) -> list:
-        """A pair with its smaller id first."""
-        swap = F.col(a) > F.col(b)
-        return [F.when(swap, F.col(x)).otherwise(F.col(y)).alias(name) for x, y, name in ((b, a, "a"), (b_n, a_n, "a_n"), (a, b, "b"), (a_n, b_n, "b_n"))]
-
+    few = groups.where(F.col("size") <= FEW)
+    one, other = (few.select("ngram", F.col("id").alias(x), F.col("n").alias(f"{x}_n")) for x in "ab")
     alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
-    stars = stored(groups.where("id != centre").select(*ordered("centre", "centre_n", "id", "n")).where(alike).distinct(), "ngram-pairs")
-    links = stored(verified(stars, sets, percent), "ngram-links")
-    connected = connected_components(links)
-    labelled = groups.join(connected.withColumnRenamed("node", "id"), "id", "left").select("ngram", "id", "n", F.coalesce("component", "id").alias("component"))
-    mixed = labelled.withColumns({"low": F.min("component").over(sharing), "high": F.max("component").over(sharing)}).where("low < high").drop("low", "high")
-    mixed = stored(mixed, "ngram-mixed")
-    left, right = (mixed.select("ngram", F.col("id").alias(x), F.col("n").alias(f"{x}_n"), F.col("component").alias(f"{x}_in")) for x in "xy")
-    apart = (
-        left.join(right, "ngram").where("x_in < y_in").where(F.least("x_n", "y_n") * 100 >= F.greatest("x_n", "y_n") * percent)
-        .select(*ordered("x", "x_n", "y", "y_n")).distinct().join(stars, ["a", "b"], "left_anti")
-    )
-    more = verified(apart, sets, percent)
-    components = connected_components(links.union(more)).withColumnRenamed("node", "id")
+    pairs = one.join(other, "ngram").where("a < b").where(alike).drop("ngram").distinct()
+    links = verified(pairs, sets, percent).unionByName(links_of_large_groups(groups.where(F.col("size") > FEW), sets, percent))
+    components = connected_components(links).withColumnRenamed("node", "id")
     named = classes.select("set_key", "id").join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return described.join(named, "set_key", "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
