@@ -17,6 +17,7 @@ from courtwise.llm.quality_outliers import judge_documents
 from courtwise.llm.queries import END_OF_DOCUMENT, WINDOW, tokenizer
 from courtwise.llm.sequence_packing import pack_documents
 from courtwise.llm.shingle_join import BROADCAST_IDS, near_duplicates
+from courtwise.llm.stored import stored
 from courtwise.session import new_work_path
 
 
@@ -35,8 +36,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    near_duplicates(docs).write.parquet(path := new_work_path(spark, "near-duplicates"))
-    dropped = spark.read.parquet(path).where("doc_id != component_id").select("doc_id").distinct()
+    groups = stored(near_duplicates(docs), "near-duplicates")
+    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
     small = dropped.count() <= BROADCAST_IDS
     return docs.join(F.broadcast(dropped) if small else dropped, "doc_id", "left_anti").select(*docs.columns)
 
@@ -65,6 +66,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table below ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(path := new_work_path(spark, f"pipeline-{name.replace(' ', '-')}"))
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
     return docs

@@ -29,8 +29,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_work_path
 from .per_text import map_texts
+from .stored import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
@@ -134,7 +134,6 @@ def judge_documents(docs: DataFrame, text: str = "text", keep: list[str] | None
     ``docs`` has ``lang`` and ``source``. Texts are read once; their
     statistics are stored in the shared folder for the two steps that follow.
     """
-    spark = docs.sparkSession
     added = ", ".join(f"{c} long" for c in COUNTS)
     named = docs.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))})
     keep = keep if keep is not None else [c for c in docs.columns if c != text]
@@ -142,15 +141,11 @@ def judge_documents(docs: DataFrame, text: str = "text", keep: list[str] | None
     def start():
         return lambda texts: list(zip(*map(text_statistics, texts), strict=True)) if texts else [[] for _ in COUNTS]
 
-    path = new_work_path(spark, "text-statistics")
-    map_texts(named, text, [*keep, "_lang", "_source"], added, start).write.parquet(path)
-    stats = spark.read.parquet(path).withColumn(
+    stats = stored(map_texts(named, text, [*keep, "_lang", "_source"], added, start), "text-statistics").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     )
     judged = stats.where(~F.col("base_failed")).select(F.col("_lang").alias("lang"), F.col("_source").alias("source"), *COUNTS)
-    path = new_work_path(spark, "quality-estimates")
-    group_estimates(judged).write.parquet(path)
-    estimates = spark.read.parquet(path)
+    estimates = stored(group_estimates(judged), "quality-estimates")
     out = stats
     for level, columns in enumerate((["_lang", "_source"], ["_lang"])):
         known = estimates.where(F.col("lang").isNotNull() & (F.col("source").isNotNull() == (level == 0)) & (F.col("n") >= MIN_GROUP))

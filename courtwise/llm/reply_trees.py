@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from .stored import stored
 
 OPEN, CLOSE = "<s>", "</s>"
 # A bracket, backslashes from earlier escaping, and the rest of a control string.
@@ -42,23 +42,20 @@ def root_paths(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``tree_id, message_id, parent_id``.
     """
-    shared_dir(messages.sparkSession)  # checkpoints go to the folder that all executors share
     ids = messages.select("tree_id", "message_id")
     parents = messages.select("tree_id", F.col("parent_id").alias("message_id"))
-    above = messages.select("tree_id", "message_id", F.col("parent_id").alias("up")).join(
-        ids.withColumnRenamed("message_id", "up"), ["tree_id", "up"], "left_semi"
-    ).checkpoint()
-    paths = ids.join(parents, ["tree_id", "message_id"], "left_anti").select(
-        "tree_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("height")
-    ).checkpoint()
+    replies = messages.select("tree_id", "message_id", F.col("parent_id").alias("up"))
+    above = stored(replies.join(ids.withColumnRenamed("message_id", "up"), ["tree_id", "up"], "left_semi"), "replies")
+    leaves = ids.join(parents, ["tree_id", "message_id"], "left_anti")
+    paths = stored(leaves.select("tree_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("height")), "paths")
     reach, longest = 1, above.count()
     while reach <= longest and not above.isEmpty():
         higher = paths.join(above, ["tree_id", "message_id"]).select(
             "tree_id", "leaf", F.col("up").alias("message_id"), (F.col("height") + reach).alias("height")
         )
-        paths = paths.unionAll(higher).checkpoint()
+        paths = stored(paths.unionAll(higher), "paths")
         further = above.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("top"))
-        above = above.join(further, ["tree_id", "up"]).select("tree_id", "message_id", F.col("top").alias("up")).checkpoint()
+        above = stored(above.join(further, ["tree_id", "up"]).select("tree_id", "message_id", F.col("top").alias("up")), "replies")
         reach *= 2
     circular = paths.join(above, ["tree_id", "message_id"], "left_semi").select("tree_id", "leaf").distinct()
     return paths if above.isEmpty() else paths.join(circular, ["tree_id", "leaf"], "left_anti")

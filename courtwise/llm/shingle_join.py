@@ -32,9 +32,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import new_work_path
 from .components import connected_components
 from .per_text import map_texts, slices
+from .stored import stored
 
 FRAGMENTS = 8
 COMMON = 4  # occurrences from which an n-gram counts as common
@@ -160,14 +160,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     similarity of at least ``percent`` per cent. ``component_id`` is the
     smallest id that links reach.
     """
-    spark = docs.sparkSession
-
-    def stored(df: DataFrame, label: str) -> DataFrame:
-        df.write.parquet(path := new_work_path(spark, label))
-        return spark.read.parquet(path)
-
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    order = spark.sparkContext.broadcast(common_ngrams(docs, "text", words))
+    order = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, "text", words))
 
     def start():
         keys, counts = order.value
@@ -199,8 +193,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
         "ngram-groups",
     )
 
-    ids = groups.select("id").distinct()
-    ids = F.broadcast(ids) if groups.select("id").distinct().count() <= BROADCAST_IDS else ids
+    few = groups.where(F.col("size") <= FEW)
+    one, other = (few.select("ngram", F.col("id").alias(x), F.col("n").alias(f"{x}_n")) for x in "ab")
+    alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
+    pairs = stored(one.join(other, "ngram").where("a < b").where(alike).drop("ngram").distinct(), "ngram-pairs")
+    many = groups.where(F.col("size") > FEW)
+
+    compared = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(many.select("id")).distinct()
+    compared = F.broadcast(compared) if compared.count() <= BROADCAST_IDS else compared
 
     def cut() -> object:
         def compute(texts: list[str]) -> list:
@@ -213,14 +213,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
 
         return compute
 
-    compared = docs.join(ids, "id", "left_semi")
-    sets = stored(map_texts(compared, "text", ["id"], "parts array<struct<fragment int, ngrams array<long>>>", cut).select("id", F.inline("parts")), "ngram-fragments")
+    sets = stored(map_texts(docs.join(compared, "id", "left_semi"), "text", ["id"], "parts array<struct<fragment int, ngrams array<long>>>", cut).select("id", F.inline("parts")), "ngram-fragments")
 
-    few = groups.where(F.col("size") <= FEW)
-    one, other = (few.select("ngram", F.col("id").alias(x), F.col("n").alias(f"{x}_n")) for x in "ab")
-    alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
-    pairs = one.join(other, "ngram").where("a < b").where(alike).drop("ngram").distinct()
-    links = verified(pairs, sets, percent).unionByName(links_of_large_groups(groups.where(F.col("size") > FEW), sets, percent))
+    links = verified(pairs, sets, percent).unionByName(links_of_large_groups(many, sets, percent))
     components = connected_components(links).withColumnRenamed("node", "id")
     named = classes.select("set_key", "id").join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return described.join(named, "set_key", "left").select(
