@@ -24,7 +24,7 @@ from courtwise.session import new_work_path
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text", "lang", "source")
-    return judge_documents(rows, keep=["row"]).where("kept").select("row.*")
+    return judge_documents(rows, keep=["row"], read_twice=True).where("kept").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ class DigestIndex:
 
     def unique_rows(self, docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
         """The rows of ``docs`` that stay, with all their columns."""
-        stays = self.read().select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"))
-        marked = docs.withColumn("_digest", text_digest(text))
-        # Joined on both columns, copies of one text are spread over all tasks.
-        kept = marked.join(stays, (marked["_digest"] == stays["_digest"]) & marked[doc_id].eqNullSafe(stays["_keep"]), "left_semi")
-        return kept.dropDuplicates([doc_id, "_digest"]).drop("_digest")
+        name = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
+        stays = self.read().select(F.col("digest").alias("_digest"), name("keep_id").alias("_id"))
+        marked = docs.withColumns({"_digest": text_digest(text), "_id": name(doc_id)})
+        # By both columns, copies of one text are spread over all tasks, and rows are moved once.
+        return marked.join(stays, ["_digest", "_id"], "left_semi").dropDuplicates(["_digest", "_id"]).select(*docs.columns)

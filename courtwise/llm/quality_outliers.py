@@ -128,11 +128,12 @@ def group_estimates(stats: DataFrame) -> DataFrame:
     return by.groupBy("lang", "source").applyInPandas(estimate, "lang string, source string, n long, centre array<double>, inverse array<double>")
 
 
-def judge_documents(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def judge_documents(docs: DataFrame, text: str = "text", keep: list[str] | None = None, read_twice: bool = False) -> DataFrame:
     """Add the statistics, ``base_failed``, ``distance`` and ``kept`` to the columns ``keep``.
 
-    ``docs`` has ``lang`` and ``source``. Texts are read once; their
-    statistics are stored in the shared folder for the two steps that follow.
+    ``docs`` has ``lang`` and ``source``. Texts are read once, and their
+    statistics stored in the shared folder together with ``keep``. Where
+    ``keep`` is large, ``read_twice`` saves that space for a second reading.
     """
     added = ", ".join(f"{c} long" for c in COUNTS)
     named = docs.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))})
@@ -141,10 +142,11 @@ def judge_documents(docs: DataFrame, text: str = "text", keep: list[str] | None
     def start():
         return lambda texts: list(zip(*map(text_statistics, texts), strict=True)) if texts else [[] for _ in COUNTS]
 
-    stats = stored(map_texts(named, text, [*keep, "_lang", "_source"], added, start), "text-statistics").withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    )
-    judged = stats.where(~F.col("base_failed")).select(F.col("_lang").alias("lang"), F.col("_source").alias("source"), *COUNTS)
+    count = lambda carried: map_texts(named, text, [*carried, "_lang", "_source"], added, start)
+    counted = count(keep) if read_twice else stored(count(keep), "text-statistics")
+    base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
+    stats = counted.withColumn("base_failed", base_failed)
+    judged = (count([]) if read_twice else counted).where(~base_failed).select(F.col("_lang").alias("lang"), F.col("_source").alias("source"), *COUNTS)
     estimates = stored(group_estimates(judged), "quality-estimates")
     out = stats
     for level, columns in enumerate((["_lang", "_source"], ["_lang"])):
