@@ -13,20 +13,18 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-# A day spine larger than this is not a calendar but a mistake in the range.
-MAX_SPINE_DAYS = 200_000
+def wall_clock(value: dt.datetime) -> Column:
+    """A zone-free timestamp; a plain literal would be an instant in the Python process's zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_spine(spark: SparkSession, start: dt.date, as_of: dt.date, name: str = "date_key") -> DataFrame:
     """One row per day from ``start`` to ``as_of``, both included.
 
-    A start after ``as_of`` yields the start day alone. The spine has a
-    fixed, parameter-bounded size, so it is safe to broadcast.
+    A start after ``as_of`` yields the start day alone. The spine grows
+    with the date range only.
     """
     end = max(start, as_of)
-    days = (end - start).days + 1
-    if days > MAX_SPINE_DAYS:
-        raise ValueError(f"date spine of {days} days exceeds {MAX_SPINE_DAYS}")
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias(name)
     )
@@ -35,8 +33,6 @@ def date_spine(spark: SparkSession, start: dt.date, as_of: dt.date, name: str =
 def spine_expr(start: dt.date, as_of: dt.date) -> Column:
     """The day spine as an array expression, for generating grids without a join."""
     end = max(start, as_of)
-    if (end - start).days + 1 > MAX_SPINE_DAYS:
-        raise ValueError("date spine too long")
     return F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))
 
 

@@ -69,10 +69,10 @@ def normalize_place_names(df: DataFrame, cols: Iterable[str], suffix: str | None
 def clean_text_expr(col: str | Column) -> Column:
     """Trim, lower-case by Unicode rules and collapse white-space runs to one space.
 
-    White space here is space, tab, newline, carriage return, vertical tab
-    and form feed; no-break spaces and dashes are kept.
+    White space here is space, tab, newline, carriage return and form
+    feed; vertical tabs, no-break spaces and dashes are kept.
     """
-    ws = r"[ \t\n\r\f\u000B]"
+    ws = r"[ \t\n\r\f]"
     c = _c(col)
     stripped = F.regexp_replace(c, rf"^{ws}+|{ws}+$", "")
     return F.lower(F.regexp_replace(stripped, rf"{ws}+", " "))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtwise.functions.calendar import wall_clock
+
 
 def _text(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
@@ -154,10 +156,9 @@ def freshness_status(
     Age is in whole days, floored, and negative when the newest row is
     later than ``as_of``. No parseable time at all is an error.
     """
-    seconds = F.unix_timestamp(F.lit(as_of).cast("timestamp_ntz").cast("timestamp")) - F.unix_timestamp(
-        newest.cast("timestamp")
-    )
-    age = F.floor(seconds / 86400).cast("bigint")
+    now = wall_clock(as_of)
+    clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    age = (F.datediff(now, newest) - (clock(now) < clock(newest)).cast("int")).cast("bigint")
     status = F.when(newest.isNull(), F.lit("error"))
     if error_days is not None:
         status = status.when(age > error_days, F.lit("error"))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtwise.functions.calendar import wall_clock
 from courtwise.functions.keys import surrogate_key_expr
 from courtwise.sources import fs
 
@@ -40,7 +41,7 @@ def snapshot_scd2(
     ``valid_from``), ``valid_from``, ``valid_to`` (NULL while open) and
     ``updated_at``.
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = wall_clock(run_ts)
     data_cols = [c for c in current.columns]
 
     def versions(df: DataFrame) -> DataFrame:
@@ -121,5 +122,5 @@ def load_snapshot(
 
 def history_as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:
     """Each key's version valid at ``ts``: ``valid_from <= ts`` and ``valid_to`` NULL or later."""
-    t = F.lit(ts).cast("timestamp_ntz")
+    t = wall_clock(ts)
     return history.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))

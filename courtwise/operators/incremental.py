@@ -13,8 +13,9 @@ same table computes the next state of the touched partitions into a
 staging folder first, records the step in an append-only journal and then
 overwrites those partitions from the staging copy. A run that stops half
 way leaves a pending journal entry; the next run applies it again before
-doing anything else, so a rerun converges to the same table. This is
-not atomic for concurrent readers.
+doing anything else, so a rerun converges to the same table. A first load
+is noted before and after it: if it stopped, the next run starts it anew.
+This is not atomic for concurrent readers.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +33,20 @@ from courtwise.operators.contract import guard_schema_change
 from courtwise.sources import fs
 
 
+def _open_entries(spark: SparkSession, path: str, kind: str) -> list[str]:
+    """Journal entries of a kind (``pending``, ``first``) that have no ``done`` beside them."""
+    names = fs.list_names(spark, _journal(path))
+    done = {n.removesuffix(".done") for n in names if n.endswith(".done")}
+    return [n for n in names if n.endswith(f".{kind}") and n.removesuffix(f".{kind}") not in done]
+
+
+def is_loaded(spark: SparkSession, path: str) -> bool:
+    """Whether the table exists and its first load came to its end."""
+    return fs.has_data(spark, path) and not _open_entries(spark, path, "first")
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if fs.has_data(spark, path) else None
+    return spark.read.parquet(path) if is_loaded(spark, path) else None
 
 
 def high_water_mark(target: DataFrame, col: str):
@@ -41,12 +54,18 @@ def high_water_mark(target: DataFrame, col: str):
     return target.agg(F.max(col).alias("m")).first()["m"]
 
 
-def _full_load(df: DataFrame, path: str, partition_col: str | None) -> None:
-    writer = df.repartition(F.col(partition_col)) if partition_col else df
-    w = writer.write.mode("overwrite")
-    if partition_col:
-        w = w.partitionBy(partition_col)
-    w.parquet(path)
+def first_load(spark: SparkSession, df: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
+    """Write a whole new table, replacing what an earlier first load left if it stopped."""
+    stopped = _open_entries(spark, path, "first")
+    run = uuid.uuid4().hex[:12]
+    fs.write_text(spark, f"{_journal(path)}/{run}.first", "")
+    # Rebalancing gathers each partition in few files, and still splits a large one.
+    writer = (df.hint("rebalance", partition_col) if partition_col else df).write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "static")
+    (writer.partitionBy(partition_col) if partition_col else writer).parquet(path)
+    for name in [f"{run}.first", *stopped]:
+        fs.write_text(spark, f"{_journal(path)}/{name.removesuffix('.first')}.done", "")
+    return spark.read.parquet(path)
 
 
 def _sql_literal(value) -> str:
@@ -90,7 +109,7 @@ def clear_partitions(spark: SparkSession, path: str, partition_col: str, values:
 
 def _overwrite_partitions(spark: SparkSession, path: str, staged: DataFrame, partition_col: str) -> None:
     (
-        staged.repartition(F.col(partition_col))
+        staged.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -115,18 +134,12 @@ def _parse(value: str, kind: str):
 
 def resume_pending(spark: SparkSession, path: str) -> int:
     """Finish loads into ``path`` that stopped after staging; returns how many."""
-    journal = _journal(path)
-    names = fs.list_names(spark, journal)
-    done = {n[: -len(".done")] for n in names if n.endswith(".done")}
-    resumed = 0
-    for n in names:
-        if n.endswith(".pending") and n[: -len(".pending")] not in done:
-            run = n[: -len(".pending")]
-            entry = json.loads(fs.read_text(spark, f"{journal}/{n}"))
-            _apply_staged(spark, path, entry)
-            fs.write_text(spark, f"{journal}/{run}.done", "")
-            resumed += 1
-    return resumed
+    entries = _open_entries(spark, path, "pending")
+    for name in entries:
+        entry = json.loads(fs.read_text(spark, f"{_journal(path)}/{name}"))
+        (_apply_append if "watermark" in entry else _apply_staged)(spark, path, entry)
+        fs.write_text(spark, f"{_journal(path)}/{name.removesuffix('.pending')}.done", "")
+    return len(entries)
 
 
 def _staged_rewrite(
@@ -153,24 +166,53 @@ def _staged_rewrite(
     fs.remove_own(spark, staging)
 
 
+def _after(target: DataFrame, watermark: str, mark: str) -> Column:
+    """Rows after a mark that was read as text, compared in the column's own type."""
+    return F.col(watermark) > F.lit(mark).cast(target.schema[watermark].dataType)
+
+
+def _apply_append(spark: SparkSession, path: str, entry: dict) -> None:
+    """Append the staged rows that are not there yet.
+
+    Before the load the table had no rows after the mark, so those that it
+    has now come from an append that stopped.
+    """
+    staged, target = spark.read.parquet(entry["staging"]), spark.read.parquet(path)
+    present = target.filter(_after(target, entry["watermark"], entry["mark"])).select(*staged.columns)
+    staged.exceptAll(present).write.mode("append").parquet(path)
+
+
 def load_append(spark: SparkSession, path: str, source: DataFrame, watermark: str) -> DataFrame:
     """Append source rows strictly after the target's latest ``watermark``.
 
     An absent or empty target loads every row with a non-NULL watermark.
-    Existing rows are never restated, so a rerun adds nothing. Returns the
-    rows that were appended (as computed, not re-read).
+    Existing rows are never restated, so a rerun adds nothing. New rows are
+    staged and journalled first; an append that stopped is completed by the
+    next run. Returns the target's rows after the old mark.
     """
+    source = source.filter(F.col(watermark).isNotNull())
+    if is_loaded(spark, path):
+        resume_pending(spark, path)
     target = _read(spark, path)
     if target is not None:
         guard_schema_change(target.schema, source.schema)
-        mark = high_water_mark(target, watermark)
-    else:
-        mark = None
-    new = source.filter(F.col(watermark).isNotNull())
-    if mark is not None:
-        new = new.filter(F.col(watermark) > F.lit(mark))
-    new.write.mode("append").parquet(path)
-    return new
+        mark = target.agg(F.max(watermark).cast("string").alias("mark")).first()["mark"]
+    if target is None or mark is None:
+        return first_load(spark, source, path) if target is None else _append_all(spark, source, path)
+    run = uuid.uuid4().hex[:12]
+    entry = {"staging": path.rstrip("/") + f"__staging/{run}", "watermark": watermark, "mark": mark}
+    source.filter(_after(target, watermark, mark)).write.parquet(entry["staging"])
+    fs.write_text(spark, f"{_journal(path)}/{run}.pending", json.dumps(entry))
+    spark.read.parquet(entry["staging"]).write.mode("append").parquet(path)
+    fs.write_text(spark, f"{_journal(path)}/{run}.done", "")
+    fs.remove_own(spark, entry["staging"])
+    loaded = spark.read.parquet(path)
+    return loaded.filter(_after(loaded, watermark, mark))
+
+
+def _append_all(spark: SparkSession, source: DataFrame, path: str) -> DataFrame:
+    source.write.mode("append").parquet(path)
+    return source
 
 
 def _cut(mark, lookback_days: int):
@@ -223,15 +265,14 @@ def load_delete_insert(
     target = _read(spark, path)
     if target is None:
         if not unique_key:
-            _full_load(source, path, date_col)
-            return spark.read.parquet(path)
+            return first_load(spark, source, path, date_col)
         # Check the key on a stored copy, so the rows are computed only once.
         delta_path = path.rstrip("/") + f"__staging/{uuid.uuid4().hex[:12]}-first"
         source.write.mode("overwrite").parquet(delta_path)
         try:
             staged = spark.read.parquet(delta_path)
             _check_unique(staged, keys, unique_key)
-            _full_load(staged, path, date_col)
+            first_load(spark, staged, path, date_col)
         finally:
             fs.remove_own(spark, delta_path)
         return spark.read.parquet(path)
@@ -246,7 +287,9 @@ def load_delete_insert(
     try:
         _check_unique(new, keys, unique_key)
         new_keys = new.select(*keys).distinct()
-        replaced = target.join(new_keys, keys, "left_semi")
+        # A key that holds the date can only recur on the new rows' dates.
+        recent = target.filter(F.col(date_col) > F.lit(_cut(mark, lookback_days))) if date_col in keys and mark is not None else target
+        replaced = recent.join(new_keys, keys, "left_semi")
         touched = sorted(set(_touched_values(new, date_col)) | set(_touched_values(replaced, date_col)))
         if touched:
             kept = target.filter(F.col(date_col).isin(touched)).join(new_keys, keys, "left_anti")
@@ -301,10 +344,10 @@ def load_microbatch(
     every month from ``begin``. No key is used. Rewriting a month is
     idempotent, so a rerun after a stop gives the same table.
     """
+    resume_pending(spark, path)
     target = _read(spark, path)
     if target is None:
-        _full_load(source.filter(F.col(event_time) >= F.lit(begin)), path, partition_col)
-        return spark.read.parquet(path)
+        return first_load(spark, source.filter(F.col(event_time) >= F.lit(begin)), path, partition_col)
     guard_schema_change(target.schema, source.schema)
     first = month_start(as_of, lookback)
     months = []

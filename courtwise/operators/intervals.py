@@ -248,8 +248,9 @@ def bucket_overlap_join(
 
     def buckets(df: DataFrame, s: str, e: str, name: str) -> DataFrame:
         first = F.floor(F.col(s) / bucket_seconds).cast("int")
-        last = F.floor((F.col(e) - 1) / bucket_seconds).cast("int")
-        return df.filter(F.col(e) > F.col(s)).withColumn(name, F.explode(F.sequence(first, last)))
+        # An interval without length lies in the bucket of its start.
+        last = F.floor(F.greatest(F.col(e) - 1, F.col(s)) / bucket_seconds).cast("int")
+        return df.filter(F.col(e) >= F.col(s)).withColumn(name, F.explode(F.sequence(first, last)))
 
     lb = buckets(left, ls, le, "__bucket")
     rb = buckets(right, rs, re_, "__bucket")

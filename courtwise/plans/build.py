@@ -62,7 +62,7 @@ def snapshot_members(club: Club, path: str, run_ts: dt.datetime) -> DataFrame:
 def full_club_build(
     spark: SparkSession, source_dir: str, warehouse: str, params: ClubParams, run_ts: dt.datetime | None = None
 ) -> DataFrame:
-    """Build every published table and the member history, audit, and publish if clean.
+    """Build every published table, audit, and publish with the member history if clean.
 
     Returns the audit report with two more columns: ``run`` (the build's
     folder) and ``published`` (whether the pointer now names it).
@@ -75,10 +75,10 @@ def full_club_build(
     for table in PUBLISHED:
         if club.buildable(table):
             load_table(club, table, f"{run}/{table}")
-    snapshot_members(club, history_path(warehouse), run_ts)
     report = club_audits.audit_report(club)
     blocked = bool(report.filter("publish_blocked").limit(1).count())
     if not blocked:
+        snapshot_members(club, history_path(warehouse), run_ts)
         fs.write_text(spark, f"{warehouse}/_current", json.dumps({"run": run, "as_of": params.as_of.isoformat()}))
     return report.withColumns({"run": F.lit(run), "published": F.lit(not blocked)})
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtwise.operators.contract import enforce_contract
-from courtwise.operators.incremental import load_append, load_delete_insert, load_merge, load_microbatch
+from courtwise.operators.incremental import first_load, is_loaded, load_append, load_delete_insert, load_merge, load_microbatch
 from courtwise.plans.club import Club
 from courtwise.plans.contracts import schema_of
-from courtwise.sources import fs
 from courtwise.sources.sinks import publish, publish_view
 
 # Partition column of each incrementally loaded table.
@@ -62,7 +61,9 @@ def load_table(club: Club, table: str, path: str) -> DataFrame:
             spark, path, contracted(club, table), ["reservation_date", "start_hour", "court_number"],
             "reservation_date",
         )
-    if table == "fct_weather" and fs.has_data(spark, path):
+    if table == "fct_weather":
+        if not is_loaded(spark, path):
+            return first_load(spark, contracted(club, table), path)
         load_append(spark, path, contracted(club, table), "datetime")
         return spark.read.parquet(path)
     return publish_full(club, table, path)

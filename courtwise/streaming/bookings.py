@@ -41,7 +41,7 @@ def _land(batch: DataFrame, batch_id: int, bronze: str) -> None:
     """Land a batch's raw rows, partitioned by booking month and batch id, sorted by date."""
     (
         batch.withColumns({"booking_month": F.substring("startdatum", 1, 7), "batch_id": F.lit(batch_id)})
-        .repartition("booking_month")
+        .hint("rebalance", "booking_month")
         .sortWithinPartitions("startdatum")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -60,6 +60,10 @@ def _bronze_days(spark: SparkSession, bronze: str, dates: list[str]) -> DataFram
     rows = spark.read.parquet(bronze).filter(
         F.col("booking_month").cast("string").isin(months) & F.col("startdatum").isin(dates)
     )
+    return _raw_columns(rows)
+
+
+def _raw_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in raw_schema("court_usage").fields])
 
 
@@ -71,9 +75,8 @@ def _touched(batch: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def _rewrite(spark, target, fresh: DataFrame, touched_days: DataFrame, partition_col: str, key_days: list[str]):
     """Replace the target rows of the touched court-days by ``fresh`` rows."""
-    resume_pending(spark, target)
     if not fs.has_data(spark, target):
-        (fresh.repartition(F.col(partition_col)).write.mode("overwrite").partitionBy(partition_col).parquet(target))
+        (fresh.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(target))
         return
     current = spark.read.parquet(target).select(*fresh.columns)
     touched_parts = [
@@ -107,6 +110,7 @@ def stream_reservation_events(
     bronze = f"{work_dir}/bronze_bookings"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        resume_pending(spark, target)
         if batch.isEmpty():
             return
         _land(batch, batch_id, bronze)
@@ -139,15 +143,14 @@ def stream_daily_court_stats(
     bronze = f"{work_dir}/bronze_bookings"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        resume_pending(spark, target)
         if batch.isEmpty():
             return
         _land(batch, batch_id, bronze)
         days, dates = _touched(batch)
-        known = (
-            spark.read.parquet(target).select("court_number").distinct()
-            if fs.has_data(spark, target)
-            else spark.createDataFrame([], "court_number bigint")
-        )
+        # By earlier batches, not by the target: that may hold part of a write that stopped.
+        earlier = spark.read.parquet(bronze).filter(F.col("batch_id") < batch_id)
+        known = stage_bookings(_raw_columns(earlier)).select("court_number").distinct()
         new_courts = days.select("court_number").distinct().join(known, "court_number", "left_anti")
         new_court_days = occ.court_date_grid(new_courts, params).select(*DAY_KEYS)
         touched = days.unionByName(new_court_days).distinct()
