@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtwise.functions.calendar import wall_clock
@@ -124,3 +124,20 @@ def history_as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:
     """Each key's version valid at ``ts``: ``valid_from <= ts`` and ``valid_to`` NULL or later."""
     t = wall_clock(ts)
     return history.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
+
+
+def history_changes(history: DataFrame, key: str, check_cols: Sequence[str]) -> DataFrame:
+    """Each version of each key: ``version`` from 1, and the tracked columns that differ from the one before.
+
+    ``changed_attributes`` joins their names by commas in the order of
+    ``check_cols``; it is NULL for the first version.
+    """
+    w = Window.partitionBy(key).orderBy("valid_from")
+    changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in check_cols])
+    version = F.row_number().over(w)
+    return history.select(
+        key,
+        "valid_from",
+        version.alias("version"),
+        F.when(version > 1, F.array_join(changed, ",")).alias("changed_attributes"),
+    )

@@ -206,6 +206,46 @@ AUDITS = (
 )
 
 
+# The column that identifies a row of each published table.
+PUBLISHED_KEYS = {
+    "dim_calendar": "date_key",
+    "dim_members": "member_id",
+    "dim_coaches": "coach_id",
+    "dim_products": "product_id",
+    "dim_tournaments": "tournament_id",
+    "fct_court_usage": "slot_key",
+    "fct_reservations": "reservation_id",
+    "bridge_member_reservations": "reservation_id",
+    "fct_reservation_events": "reservation_id",
+    "fct_daily_court_stats": "daily_court_key",
+    "fct_weather": "datetime",
+    "fct_lessons": "lesson_id",
+    "fct_matches": "match_id",
+    "fct_tournament_entries": "entry_id",
+    "fct_invoices": "invoice_id",
+    "fct_invoice_line_items": "line_item_id",
+    "fct_sales_transactions": "transaction_id",
+    "fct_equipment_rentals": "rental_id",
+}
+
+
+def repeated_or_null_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Key values that several rows of a published table share, and how many rows have none."""
+    keys = [
+        df.select(
+            F.lit(name).alias("table_name"),
+            F.lit(PUBLISHED_KEYS[name]).alias("column_name"),
+            F.col(PUBLISHED_KEYS[name]).cast("string").alias("key_value"),
+        )
+        for name, df in tables.items()
+    ]
+    counts = _union(keys).groupBy("table_name", "column_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+    issue = F.when(F.col("key_value").isNull(), F.lit("null")).otherwise(F.lit("repeated"))
+    return counts.filter(F.col("key_value").isNull() | (F.col("occurrences") > 1)).select(
+        "table_name", "column_name", issue.alias("issue"), "key_value", "occurrences"
+    )
+
+
 def audit_report(club: Club) -> DataFrame:
     """Failures and status per (audit, severity), and whether publication is blocked.
 

@@ -167,6 +167,10 @@ def build_fct_lessons(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, source_dir, "fct_lessons", _published_cols("fct_lessons"))
 
 
+def build_fct_tournament_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(spark, source_dir, "fct_tournament_entries", _published_cols("fct_tournament_entries"))
+
+
 def build_fct_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, source_dir, "fct_matches", _published_cols("fct_matches"))
 
@@ -343,6 +347,16 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return club_audits.source_freshness(_club(spark, source_dir), FRESHNESS_AS_OF)
 
 
+def audit_published_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated or NULL keys of all published tables; relations that several share are stored once first."""
+    club = _club(spark, source_dir)
+    work = new_work_path(spark, "audit_published_keys")
+    for hub in ("reservations", "slots", "dim_members"):
+        materialize(club, hub, f"{work}/_hub_{hub}")
+    tables = {name: club.table(name) for name in club_audits.PUBLISHED_KEYS if club.buildable(name)}
+    return club_audits.repeated_or_null_keys(tables)
+
+
 def audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All audits summarised; the slot tiling they share is stored once first."""
     club = _club(spark, source_dir)

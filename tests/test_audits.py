@@ -90,3 +90,11 @@ def test_audit_freshness_row(spark):
     df = spark.createDataFrame([(as_of - dt.timedelta(days=100),), (as_of - dt.timedelta(days=400),)], "t timestamp_ntz")
     r = au.audit_freshness(df, "t", as_of).first()
     assert (r.age_days, r.status) == (100, "warn")
+
+
+def test_published_keys_find_a_planted_repeat_in_each_table(spark):
+    from courtwise.plans.audits import PUBLISHED_KEYS, repeated_or_null_keys
+
+    tables = {t: spark.createDataFrame([("a",), ("a",), ("A",), (None,)], f"{c} string") for t, c in PUBLISHED_KEYS.items()}
+    found = {(r.table_name, r.issue, r.key_value, r.occurrences) for r in repeated_or_null_keys(tables).collect()}
+    assert found == {(t, *rest) for t in PUBLISHED_KEYS for rest in (("repeated", "a", 2), ("null", None, 1))}

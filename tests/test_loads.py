@@ -147,3 +147,92 @@ def test_scd2_versions(spark, workdir):
     assert history.select("snapshot_id").distinct().count() == history.count()
     past = sorted((r.member_id, r.city, r.level) for r in history_as_of(history, dt.datetime(2024, 8, 1)).collect())
     assert past == [(1, "A", 7), (2, "B", 3), (3, "C", 1)]
+
+
+# --- Loads that stop half way ------------------------------------------------
+
+
+class Stopped(Exception):
+    pass
+
+
+def _stop_first_write(monkeypatch, path, keep, partition):
+    """The first write of a whole table leaves only some rows behind and fails."""
+    from courtwise.operators import incremental
+
+    write_text = fs.write_text
+
+    def half(spark, name, text):
+        write_text(spark, name, text)
+        if name.endswith(".first"):
+            keep.write.partitionBy(partition).parquet(path)
+            raise Stopped
+
+    monkeypatch.setattr(incremental.fs, "write_text", half)
+
+
+@pytest.mark.parametrize("load", ["delete_insert", "merge", "microbatch"])
+def test_first_load_that_stopped_is_started_anew(spark, workdir, monkeypatch, load):
+    path = f"{workdir}/stats"
+    source = _stats(spark, [(f"a_{i}", D(2024, 1, i), i) for i in range(1, 11)])
+    run = {
+        "delete_insert": lambda: load_delete_insert(spark, path, source, "k", "day"),
+        "merge": lambda: load_merge(spark, path, source, ["day", "k"], "day"),
+        "microbatch": lambda: load_microbatch(
+            spark, path, source.withColumn("month", F.date_format("day", "yyyy-MM")), "day", D(2024, 1, 31), partition_col="month"
+        ),
+    }[load]
+    with monkeypatch.context() as patch:
+        part = "month" if load == "microbatch" else "day"
+        _stop_first_write(patch, path, source.withColumn("month", F.date_format("day", "yyyy-MM")).filter("v > 6"), part)
+        with pytest.raises(Stopped):
+            run()
+    for _ in range(2):
+        run()
+        assert sorted(r.v for r in spark.read.parquet(path).collect()) == list(range(1, 11))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Amsterdam", "America/New_York"])
+def test_append_that_stopped_is_completed_in_any_zone(spark, workdir, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        path, kind = f"{workdir}/weather", "datetime timestamp_ntz, t double"
+        spark.createDataFrame([(_ts(9), 1.0), (_ts(10), 2.0)], kind).write.parquet(path)
+        new = [(_ts(11), 3.0), (_ts(11), 3.0), (_ts(12), 4.0), (_ts(20), 5.0)]
+        spark.createDataFrame(new, kind).write.parquet(f"{workdir}/staged")
+        entry = {"staging": f"{workdir}/staged", "watermark": "datetime", "mark": "2024-01-01 10:00:00"}
+        fs.write_text(spark, f"{_journal(path)}/run.pending", json.dumps(entry))
+        spark.createDataFrame([new[0], new[3]], kind).write.mode("append").parquet(path)
+        source = spark.createDataFrame([(_ts(10), 9.0), *new, (_ts(21), 6.0)], kind)
+        for _ in range(2):
+            load_append(spark, path, source, "datetime")
+            got = sorted((r.datetime, r.t) for r in spark.read.parquet(path).collect())
+            assert got == [(_ts(9), 1.0), (_ts(10), 2.0), *new, (_ts(21), 6.0)]
+        history = load_snapshot(spark, f"{workdir}/history", spark.createDataFrame([(1, "a")], "k long, v string"), "k", ["v"], _ts(0))
+        assert history.first().valid_from == _ts(0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_large_partition_is_written_as_several_files(spark, workdir):
+    from courtwise.operators.incremental import first_load
+
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), F.lit(D(2024, 1, 1)).alias("day"))
+        first_load(spark, rows, f"{workdir}/hot", "day")
+    finally:
+        spark.conf.unset(size)
+    assert len([n for n in fs.list_names(spark, f"{workdir}/hot/day=2024-01-01") if n.startswith("part-")]) > 1
+
+
+def test_history_changes_name_what_differs(spark, workdir):
+    from courtwise.operators.history import history_changes
+
+    path, kind = f"{workdir}/history", "k long, a string, b string, c string"
+    load_snapshot(spark, path, spark.createDataFrame([(1, "x", None, "p"), (2, "x", "y", "p")], kind), "k", ["b", "a"], _ts(1))
+    history = load_snapshot(spark, path, spark.createDataFrame([(1, "z", "y", "p"), (2, "x", "y", "q")], kind), "k", ["b", "a"], _ts(2))
+    got = {tuple(r) for r in history_changes(history, "k", ["b", "a"]).collect()}
+    assert got == {(1, _ts(1), 1, None), (2, _ts(1), 1, None), (1, _ts(2), 2, "b,a")}
