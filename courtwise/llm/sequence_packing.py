@@ -21,23 +21,27 @@ carried.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .byte_pairs import Memo, byte_alphabet
 from .per_text import slices
 
 BINS = 64
 GROUP_TOKENS = 4_000_000
 # Separators that Python counts as white space and tokenizers as ordinary characters.
-FALSE_SPACE = regex.compile(r"[\x1c-\x1f]")
+FALSE_SPACE = r"[\x1c-\x1f]"
 # Signs that tokenizers part from the letters before them.
 ENDINGS = ".,;:!?*%$&#|"
 
@@ -137,7 +141,8 @@ def pack_group(fragments: list[Fragment], window: int, last: bool) -> tuple[list
 class WordIds:
     """Token ids of whole texts, kept for each word between white space.
 
-    For tokenizers that drop white space and treat what lies between apart.
+    For byte-level tokenizers that lower-case, drop white space and treat
+    what lies between apart.
     """
 
     def __init__(self, path: str, limit: int = 800_000):
@@ -147,42 +152,43 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.limit, self.known, self.stems = limit, {}, {}
-        self.mark_id, self.mark = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of each word, from one text in which an added token parts the words."""
-        ids = self._encode(self.mark.join(words))
-        stops = np.flatnonzero(ids == self.mark_id).tolist()
-        flat = ids.tobytes()
-        return (flat[4 * a : 4 * b] for a, b in zip([0, *(s + 1 for s in stops)], [*stops, len(ids)], strict=True))
-
-    def _learn(self, words: list[str], wanted: set[str]) -> None:
-        """Add words to the cache. Signs after letters form tokens of their own, so only the letters are new."""
-        if len(self.known) + len(words) > self.limit:
-            self.known = {w: self.known[w] for w in wanted if w in self.known}
-            self.stems = {}
-        stems = [w.rstrip(ENDINGS) for w in words]
-        stems = [s.lower() if s.lower().isalpha() and "Σ" not in s else w for s, w in zip(stems, words, strict=True)]
-        tails = [w[len(s) :] if len(s) < len(w) else "" for s, w in zip(stems, words, strict=True)]
-        new = list({*stems, *tails}.difference(self.stems) - {""})
-        if new:
-            self.stems.update(zip(new, self._encode_words(new), strict=True))
-        self.stems[""] = b""
-        get = self.stems.__getitem__
-        self.known.update(zip(words, (get(s) + get(t) for s, t in zip(stems, tails, strict=True)), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if self.mark in t or FALSE_SPACE.search(t) else t.split() for t in texts]
-        wanted = set().union(*(w for w in words if w))
-        missing = list(wanted.difference(self.known))
-        if missing:
-            self._learn(missing, wanted)
-        get = self.known.__getitem__
-        return [self._encode(t).tobytes() if w is None else b"".join(map(get, w)) for t, w in zip(texts, words, strict=True)]
+        self.model = self.tokenizer.model
+        self.shown = {b: c for c, b in byte_alphabet().items()}
+        self.known, self.stems = Memo(self._word, limit), Memo(self._stem, limit)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _stem(self, stem: str) -> bytes:
+        """Letters only are one piece, which the model can merge without a search for pieces."""
+        if not stem.isascii():
+            stem = normalize("NFC", stem).encode().decode("latin-1").translate(self.shown)
+        return array("I", [t.id for t in self.model.tokenize(stem)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Signs after letters form tokens of their own, so only the letters are looked up."""
+        stem = word.rstrip(ENDINGS)
+        letters = stem.lower()
+        if not letters.isalpha() or "Σ" in stem:
+            return self._whole(word)
+        return self.stems[letters] + self.known[word[len(stem) :]] if len(stem) < len(word) else self.stems[letters]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        words = pc.utf8_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        ids = list(map(self.known.__getitem__, coded.dictionary.to_pylist()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
+        codes = coded.indices.to_numpy()
+        lengths = sizes[codes]
+        ends = np.r_[0, np.cumsum(lengths)]
+        laid = flat[np.repeat(starts[codes] - ends[:-1], lengths) + np.arange(ends[-1])]
+        borders = ends[np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy())]].tolist()
+        out = [laid[a:b].tobytes() for a, b in pairwise(borders)]
+        for i in np.flatnonzero(pc.match_substring_regex(texts, FALSE_SPACE).to_numpy(zero_copy_only=False)).tolist():
+            out[i] = self._whole(texts[i].as_py())
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -190,6 +196,7 @@ def word_ids(path: str) -> WordIds:
     """One per file and Python worker, with its cache."""
     return WordIds(path)
 
+
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -232,7 +239,7 @@ def pack_documents(df: DataFrame, tokenizer: str, end_id: int, window: int = 204
         for batch in batches:
             types = types or [batch.schema.field(1).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             for part in slices(batch):
-                for name, ids in zip(part.column(1).to_pylist(), encode(part.column(0).to_pylist()), strict=True):
+                for name, ids in zip(part.column(1).to_pylist(), encode(part.column(0)), strict=True):
                     fragments.append((len(docs), 0, len(ids) // 4 + 1))
                     docs.append((name, ids + end))
                     waiting += len(ids) // 4 + 1
