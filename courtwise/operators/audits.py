@@ -88,14 +88,13 @@ def audit_day_coverage(slots: DataFrame, keys: Sequence[str], minutes: str, day_
 def audit_balanced_panel(df: DataFrame, key: str, date: str) -> DataFrame:
     """Keys whose number of distinct dates differs from the overall number.
 
-    The overall count is one scalar aggregate; the per-key counts are a
-    second aggregate filtered against it.
+    Both counts come from the distinct (key, date) pairs, whose exchange
+    the scalar subquery reuses.
     """
-    all_days = df.select(F.countDistinct(date).alias("n")).first()["n"]
-    per_key = df.groupBy(key).agg(F.countDistinct(date).alias("court_days"))
-    return per_key.filter(F.col("court_days") != F.lit(all_days)).withColumn(
-        "all_days", F.lit(all_days).cast("bigint")
-    )
+    days = df.select(key, date).distinct()
+    all_days = days.select(F.countDistinct(date)).scalar()
+    per_key = days.groupBy(key).agg(F.count(date).alias("court_days"))
+    return per_key.withColumn("all_days", all_days).filter(F.col("court_days") != F.col("all_days"))
 
 
 def audit_no_future(df: DataFrame, col: str, as_of: dt.date) -> DataFrame:

@@ -97,21 +97,22 @@ def audit_court_range(club: Club) -> DataFrame:
 def audit_orphan_members(club: Club) -> DataFrame:
     """Fact rows whose text member id matches no member, with each check's severity.
 
-    All checks are stacked into one frame, so a single anti-join against the
-    member ids (as text without fraction) serves them all.
+    Each table is scanned once for all its checks. They are stacked into one
+    frame, so a single anti-join against the member ids (as text without
+    fraction) serves them all.
     """
-    parts = []
+    checks: dict[str, list] = {}
     for table, col, severity in MEMBER_CHECKS:
-        raw = club.raw(table)
-        parts.append(
-            raw.select(
-                F.lit(table).alias("child_table"),
-                F.lit(col).alias("child_column"),
-                F.col(raw.columns[0]).cast("string").alias("child_id"),
-                F.col(col).cast("string").alias("member_value"),
-                F.lit(severity).alias("severity"),
-            )
+        check = F.struct(
+            F.lit(col).alias("child_column"), F.col(col).cast("string").alias("member_value"),
+            F.lit(severity).alias("severity"),
         )
+        checks.setdefault(table, []).append(check)
+    parts = []
+    for table, of_table in checks.items():
+        raw = club.raw(table)
+        rows = raw.select(F.col(raw.columns[0]).cast("string").alias("child_id"), F.inline(F.array(*of_table)))
+        parts.append(rows.select(F.lit(table).alias("child_table"), "child_column", "child_id", "member_value", "severity"))
     children = _union(parts)
     members = club.raw("club_members").select(F.col("clublidnummer").cast("string").alias("clublidnummer"))
     return au.audit_relationships(children, "member_value", members, "clublidnummer")

@@ -94,11 +94,16 @@ FCT_LESSONS_COLUMNS = (
 )
 
 
-def lessons(staged_lessons: DataFrame, coaches: DataFrame, members: DataFrame) -> DataFrame:
-    """Every lesson with coach, calendar parts, member profile and a cancelled flag."""
+def coached_lessons(staged_lessons: DataFrame, coaches: DataFrame) -> DataFrame:
+    """Every lesson with coach, calendar parts and a cancelled flag."""
     df = add_calendar_parts(staged_lessons, "lesson_date", clock_text_seconds_expr("start_time"))
     df = df.withColumn("is_cancelled", equals_expr("status", "Cancelled"))
-    df = enrich(df, coaches, "coach_id", "coach_id", {"full_name": "coach_name", "specialty": "coach_specialty"})
+    return enrich(df, coaches, "coach_id", "coach_id", {"full_name": "coach_name", "specialty": "coach_specialty"})
+
+
+def lessons(staged_lessons: DataFrame, coaches: DataFrame, members: DataFrame) -> DataFrame:
+    """Every coached lesson with its member's profile."""
+    df = coached_lessons(staged_lessons, coaches)
     df = enrich(df, members, "member_id", "member_id", PROFILE_WITH_TYPE, key_as_text=True)
     return df.select(*FCT_LESSONS_COLUMNS)
 
@@ -194,8 +199,8 @@ FCT_SALES_TRANSACTIONS_COLUMNS = (
 )
 
 
-def sales_transactions(staged_sales: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
-    """Shop sales with product attributes, member profile, gross and net amounts.
+def product_sales(staged_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Shop sales with product attributes, gross and net amounts.
 
     Gross is quantity times the sale's own unit price, exact and rounded half
     up to cents; net is the recorded total.
@@ -204,10 +209,15 @@ def sales_transactions(staged_sales: DataFrame, products: DataFrame, members: Da
     df = staged_sales.withColumns(
         {"gross_amount": money_round_expr(gross, 14), "net_amount": F.col("total_amount")}
     )
-    df = enrich(
+    return enrich(
         df, products, "product_id", "product_id",
         {"product_name": "product_name", "category": "product_category", "brand": "product_brand"},
     )
+
+
+def sales_transactions(staged_sales: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
+    """Shop sales with product attributes, amounts and the member's profile."""
+    df = product_sales(staged_sales, products)
     df = enrich(df, members, "member_id", "member_id", PROFILE, key_as_text=True)
     return df.select(*FCT_SALES_TRANSACTIONS_COLUMNS)
 
@@ -219,20 +229,29 @@ FCT_EQUIPMENT_RENTALS_COLUMNS = (
 )
 
 
-def equipment_rentals(staged_rentals: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
-    """Rentals with product and member attributes, days out and total fee.
+def priced_rentals(staged_rentals: DataFrame) -> DataFrame:
+    """Rentals with days out and total fee.
 
     A missing late fee is not zero: the total is NULL when either fee is.
     """
-    df = staged_rentals.withColumns(
+    return staged_rentals.withColumns(
         {
             "rental_duration_days": days_between_expr("rental_date", "return_date"),
             "total_fee": money_round_expr(F.col("rental_fee") + F.col("late_fee"), 7),
         }
     )
-    df = enrich(
-        df, products, "product_id", "product_id",
+
+
+def product_rentals(staged_rentals: DataFrame, products: DataFrame) -> DataFrame:
+    """Priced rentals with product attributes."""
+    return enrich(
+        priced_rentals(staged_rentals), products, "product_id", "product_id",
         {"product_name": "product_name", "category": "product_category"},
     )
+
+
+def equipment_rentals(staged_rentals: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
+    """Priced rentals with product attributes and the member's profile."""
+    df = product_rentals(staged_rentals, products)
     df = enrich(df, members, "member_id", "member_id", PROFILE, key_as_text=True)
     return df.select(*FCT_EQUIPMENT_RENTALS_COLUMNS)

@@ -282,19 +282,16 @@ def hourly_slot_counts(slots: DataFrame, params: ClubParams) -> DataFrame:
 
 
 def join_hourly_weather(hourly: DataFrame, weather: DataFrame) -> DataFrame:
-    """Attach the weather observed at exactly the slot's date and start hour."""
-    obs = weather.select(
-        F.col("datetime").alias("__obs_at"),
-        F.col("temperature"),
-        F.col("precipitation"),
-        F.col("wind_speed"),
-        F.col("ideal_weather"),
-    ).filter(F.col("__obs_at").isNotNull())
-    at = F.timestamp_add(
-        "HOUR", F.col("start_hour"), F.to_timestamp_ntz(F.date_format("reservation_date", "yyyy-MM-dd"))
+    """Attach the first weather reading of the slot's date and start hour."""
+    reading = F.struct("datetime", "temperature", "precipitation", "wind_speed", "ideal_weather")
+    obs = (
+        weather.filter(F.col("datetime").isNotNull())
+        .groupBy(F.to_date("datetime").alias("reservation_date"), F.hour("datetime").alias("start_hour"))
+        .agg(F.min(reading).alias("__reading"))
+        .select("reservation_date", "start_hour", "__reading.*")
+        .drop("datetime")
     )
-    joined = hourly.withColumn("__at", at).join(obs, F.col("__at") == F.col("__obs_at"), "left")
-    return joined.drop("__at", "__obs_at")
+    return hourly.join(obs, ["reservation_date", "start_hour"], "left")
 
 
 FCT_HOURLY_WEATHER_USAGE_COLUMNS = (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtwise.operators.contract import enforce_contract
 from courtwise.params import DEFAULT_PARAMS
 from courtwise.plans import audits as club_audits
-from courtwise.plans import build
+from courtwise.plans import build, facts
 from courtwise.plans import occupancy as occ
 from courtwise.plans import reports
 from courtwise.plans.club import Club
@@ -230,7 +230,8 @@ def utilization_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def peak_hours_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.peak_hours_by_weekday(_club(spark, source_dir).hourly_weather_usage)
+    club = _club(spark, source_dir)
+    return reports.peak_hours_by_weekday(occ.hourly_slot_counts(club.slots, club.params))
 
 
 def member_segment_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,12 +249,14 @@ def member_cohort_churn(spark: SparkSession, source_dir: str) -> DataFrame:
 def member_spend_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     club = _club(spark, source_dir)
     return reports.member_spend_profile(
-        club.staged_invoices, club.staged_sales, club.equipment_rentals, club.staged_lessons, club.dim_members
+        club.staged_invoices, club.staged_sales, facts.priced_rentals(club.staged_rentals), club.staged_lessons,
+        club.staged_members,
     )
 
 
 def coach_lesson_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.coach_lesson_summary(_club(spark, source_dir).lessons)
+    club = _club(spark, source_dir)
+    return reports.coach_lesson_summary(facts.coached_lessons(club.staged_lessons, club.dim_coaches))
 
 
 def player_match_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,15 +268,17 @@ def tournament_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_shop_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_shop_revenue(_club(spark, source_dir).sales_transactions)
+    club = _club(spark, source_dir)
+    return reports.monthly_shop_revenue(facts.product_sales(club.staged_sales, club.dim_products))
 
 
 def open_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.open_rentals(_club(spark, source_dir).equipment_rentals, AS_OF)
+    club = _club(spark, source_dir)
+    return reports.open_rentals(facts.product_rentals(club.staged_rentals, club.dim_products), AS_OF)
 
 
 def overdue_invoice_aging(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.overdue_invoice_aging(_club(spark, source_dir).invoices, AS_OF)
+    return reports.overdue_invoice_aging(_club(spark, source_dir).staged_invoices, AS_OF)
 
 
 def invoice_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
