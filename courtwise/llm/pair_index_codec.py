@@ -14,14 +14,19 @@ of the same name.
 from __future__ import annotations
 
 import heapq
+import re
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .byte_pairs import PIECE, BytePairs, chunks
-from .per_text import map_texts
+from .per_text import joined, map_texts
 
 CACHE_LIMIT = 800_000
 
@@ -37,9 +42,8 @@ class PairIndexCodec:
         self.keys = keys[self.order]  # the value behind a key is its rank
         self.merged = np.array([m for _, m in self.bpe.merges.values()], np.int64)
         self.base = np.array([self.bpe.vocab[bytes([b])] for b in range(256)], np.int64)
-        self.bytes_of = [b""] * (1 + max(*self.bpe.vocab.values(), *self.bpe.added.values()))
-        for token, i in chain(self.bpe.vocab.items(), ((t.encode(), i) for t, i in self.bpe.added.items())):
-            self.bytes_of[i] = token
+        # Texts with a space that does not simply open the next word, or with an added token.
+        self.odd = "|".join([r" (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)", *map(re.escape, self.bpe.added)])
         self.cache: dict[str, bytes] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -80,7 +84,8 @@ class PairIndexCodec:
         while active:
             rank = heapq.heappop(active)
             left, right = pairs[rank]
-            at = np.unique(np.concatenate(occurrences.pop(rank)))
+            at = np.sort(np.concatenate(occurrences.pop(rank)))
+            at = at[np.r_[True, at[1:] != at[:-1]]]
             at = at[alive[at] & (token[at] == left)]
             at = at[after[at] < n]
             at = at[token[after[at]] == right]
@@ -104,40 +109,44 @@ class PairIndexCodec:
         stops = stops.tolist()
         return [flat[a:b] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        cut = []
-        for text in texts:
-            row: list = []
-            for plain, added in self.bpe.segments(text):
-                first, rest = chunks(plain)
-                row.append((first, rest, added))
-            cut.append(row)
-        known = self.cache
-        wanted = set().union(*(rest for row in cut for _, rest, _ in row))
-        missing = list(wanted.difference(known))
-        if len(known) + len(missing) > CACHE_LIMIT:
-            known = {c: known[c] for c in wanted if c in known}
-        new = missing and [PIECE.findall(" " + c) for c in missing]
-        firsts = {first: PIECE.findall(first) for row in cut for first, _, _ in row}
-        pieces = list({p for group in chain(new, firsts.values()) for p in group})
+    def _chunk_ids(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk, cut into pieces; chunks met before come from the cache."""
+        missing = list({c for c in chunks if c not in self.cache})
+        if len(self.cache) + len(missing) > CACHE_LIMIT:
+            self.cache = {c: self.cache[c] for c in chunks if c in self.cache}
+        new = [PIECE.findall(c) for c in missing]
+        pieces = list(set(chain.from_iterable(new)))
         ids = dict(zip(pieces, self.merge_pieces(pieces), strict=True)) if pieces else {}
-        known.update((c, b"".join(map(ids.__getitem__, group))) for c, group in zip(missing, new, strict=True))
-        self.cache = known
-        out = []
-        for row in cut:
-            parts: list[bytes] = []
-            for first, rest, added in row:
-                parts += map(ids.__getitem__, firsts[first])
-                parts += map(known.__getitem__, rest)
-                if added is not None:
-                    parts.append(self.bpe.added[added].to_bytes(4, "little"))
-            out.append(b"".join(parts))
-        return out
+        self.cache.update((c, b"".join(map(ids.__getitem__, group))) for c, group in zip(missing, new, strict=True))
+        return list(map(self.cache.__getitem__, chunks))
+
+    def _cut(self, text: str) -> Iterator[tuple[list[str], bytes]]:
+        """Chunks of any text, each run of them with the added token that follows."""
+        for plain, added in self.bpe.segments(text):
+            first, rest = chunks(plain)
+            yield [first, *(" " + c for c in rest)], b"" if added is None else self.bpe.added[added].to_bytes(4, "little")
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers.
+
+        Most texts have single spaces between words and no added tokens.
+        They are cut at the spaces, all at once; the others one by one.
+        """
+        column = pa.array(texts, pa.string())
+        words = pc.split_pattern(column, " ")
+        coded = words.flatten().dictionary_encode()
+        borders = np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy())]
+        order = coded.indices.to_numpy().copy()
+        firsts = coded.dictionary.take(pa.array(order[borders[:-1]])).to_pylist()
+        order[borders[:-1]] = len(coded.dictionary) + np.arange(len(texts))
+        ids = self._chunk_ids([*(" " + c for c in coded.dictionary.to_pylist()), *firsts])
+        out = joined(pa.array(ids, pa.large_binary()), order, borders)
+        odd = np.flatnonzero(pc.match_substring_regex(column, self.odd).to_numpy(zero_copy_only=False)).tolist()
+        cut = [list(self._cut(texts[i])) for i in odd]
+        ids = iter(self._chunk_ids([c for row in cut for group, _ in row for c in group]))
+        for i, row in zip(odd, cut, strict=True):
+            out[i] = b"".join(b"".join(islice(ids, len(group))) + added for group, added in row)
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -146,28 +155,46 @@ def codec(path: str) -> PairIndexCodec:
     return PairIndexCodec(path)
 
 
-def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``token_ids``, the ids of each text as little-endian 32-bit integers, and ``n_tokens``."""
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> pa.LargeBinaryArray:
+    """The bytes that each id stands for; all that decoding needs."""
+    bpe = BytePairs(path)
+    bytes_of = [b""] * (1 + max(*bpe.vocab.values(), *bpe.added.values()))
+    for token, i in chain(bpe.vocab.items(), ((t.encode(), i) for t, i in bpe.added.items())):
+        bytes_of[i] = token
+    return pa.array(bytes_of, pa.large_binary())
+
+
+def decode(ids: bytes, tokens: pa.LargeBinaryArray) -> str:
+    """The text of ids; bytes that are no UTF-8 become replacement characters."""
+    order = np.frombuffer(ids, "<u4")
+    return joined(tokens, order, np.array([0, len(order)]))[0].decode("utf-8", "replace")
+
+
+def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None, read_back: bool = False) -> DataFrame:
+    """Add ``token_ids``, the ids of each text as little-endian 32-bit integers, and ``n_tokens``.
+
+    With ``read_back``, also ``decoded``, the text that the ids give, without a second pass.
+    """
 
     def start():
-        encode = codec(tokenizer).encode
+        encode, tokens = codec(tokenizer).encode, token_bytes(tokenizer)
 
         def compute(texts: list[str]) -> list:
             ids = encode(texts)
-            return [ids, [len(i) // 4 for i in ids]]
+            columns = [ids, [len(i) // 4 for i in ids]]
+            return [*columns, [decode(i, tokens) for i in ids]] if read_back else columns
 
         return compute
 
-    return map_texts(df, text, keep, "token_ids binary, n_tokens long", start)
+    return map_texts(df, text, keep, "token_ids binary, n_tokens long" + ", decoded string" * read_back, start)
 
 
 def decode_ids(df: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the text of ``ids``; null ids give an empty text."""
-    from pyspark.sql import functions as F
-
     @F.pandas_udf("string")
     def decoded(column):
-        decode = codec(tokenizer).decode
-        return column.map(lambda x: decode(x or b""))
+        tokens = token_bytes(tokenizer)
+        return column.map(lambda x: decode(x or b"", tokens))
 
     return df.withColumn("decoded", decoded(F.col(ids)))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -26,6 +28,13 @@ def slices(batch: pa.RecordBatch, column: int = 0, limit: int = SLICE_BYTES) ->
         yield batch.slice(start)
 
 
+def joined(parts: pa.LargeBinaryArray, order: np.ndarray, borders: np.ndarray) -> list[bytes]:
+    """Lay ``parts`` out in ``order`` and cut the result at ``borders``, which are places in ``order``."""
+    _, offsets, data = parts.take(pa.array(order)).buffers()
+    laid = memoryview(data or b"")
+    return [bytes(laid[a:b]) for a, b in pairwise(np.frombuffer(offsets, np.int64)[borders].tolist())]
+
+
 def kept_columns(df: DataFrame, keep: list[str] | None, text: str, added: list[str]) -> list[str]:
     """Columns to carry along: ``keep``, or all but the text; new columns replace old ones of their name."""
     new = {name.lower() for name in added}

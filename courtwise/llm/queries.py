@@ -15,7 +15,7 @@ from ..session import new_work_path
 from . import page_text, secret_scan
 from .digest_index import DigestIndex
 from .language_models import identify, train
-from .pair_index_codec import decode_ids, encode_texts
+from .pair_index_codec import encode_texts
 from .quality_outliers import judge_documents
 from .reply_trees import format_trees, read_loss_text, read_turns
 from .sequence_packing import pack_documents
@@ -50,8 +50,7 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    path = tokenizer("byte_bpe_50k.json")
-    decoded = decode_ids(encode_texts(read(spark, sf_dir, "documents"), path, keep=["doc_id"]), path)
+    decoded = encode_texts(read(spark, sf_dir, "documents"), tokenizer("byte_bpe_50k.json"), keep=["doc_id"], read_back=True)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -25,7 +25,6 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 from unicodedata import normalize
 
 import numpy as np
@@ -36,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .byte_pairs import Memo, byte_alphabet
-from .per_text import slices
+from .per_text import joined, slices
 
 BINS = 64
 GROUP_TOKENS = 4_000_000
@@ -177,15 +176,8 @@ class WordIds:
         """The ids of each text as little-endian 32-bit integers."""
         words = pc.utf8_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids = list(map(self.known.__getitem__, coded.dictionary.to_pylist()))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
-        codes = coded.indices.to_numpy()
-        lengths = sizes[codes]
-        ends = np.r_[0, np.cumsum(lengths)]
-        laid = flat[np.repeat(starts[codes] - ends[:-1], lengths) + np.arange(ends[-1])]
-        borders = ends[np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy())]].tolist()
-        out = [laid[a:b].tobytes() for a, b in pairwise(borders)]
+        ids = pa.array(map(self.known.__getitem__, coded.dictionary.to_pylist()), pa.large_binary())
+        out = joined(ids, coded.indices.to_numpy(), np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy())])
         for i in np.flatnonzero(pc.match_substring_regex(texts, FALSE_SPACE).to_numpy(zero_copy_only=False)).tolist():
             out[i] = self._whole(texts[i].as_py())
         return out

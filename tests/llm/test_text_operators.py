@@ -58,10 +58,11 @@ def test_token_counts_hold_for_every_prefix(docs):
 
 def test_encoding_equals_the_library_and_decodes(docs):
     path, library = tokenizer("byte_bpe_50k.json")
-    for row in decode_ids(encode_texts(docs, path, keep=["text"]), path).collect():
+    encoded = encode_texts(docs, path, keep=["text"], read_back=True).withColumnRenamed("decoded", "read_back")
+    for row in decode_ids(encoded, path).collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids
-        assert row.decoded == library.decode(ids, skip_special_tokens=False)
+        assert row.decoded == row.read_back == library.decode(ids, skip_special_tokens=False)
 
 
 def test_packing_places_every_token_once_without_padding(docs):
