@@ -37,9 +37,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = stored(near_duplicates(docs), "near-duplicates")
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
+    dropped = groups.where(~F.col("first")).select(F.struct("doc_id", "text_hash").alias("_row")).distinct()
     small = dropped.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(dropped) if small else dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return rows.join(F.broadcast(dropped) if small else dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -115,4 +115,4 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
-    return near_duplicates(read(spark, sf_dir, "documents"), words=4, percent=85)
+    return near_duplicates(read(spark, sf_dir, "documents"), words=4, percent=85).select("doc_id", "n_shingles", "component_id")

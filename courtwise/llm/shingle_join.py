@@ -17,8 +17,8 @@ a part are left out of the count.
 
 Defined results: a text without words has no n-grams, links with nothing
 and is its own component; a text of fewer words than an n-gram has is one
-n-gram; rows that share an id count as one node of the graph. N-grams are
-compared by 64-bit hashes.
+n-gram; repeated rows count once; texts that share an id are grouped each by
+its own n-grams. N-grams are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -154,13 +154,15 @@ def links_of_large_groups(groups: DataFrame, sets: DataFrame, percent: int) -> D
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row.
+    """``doc_id, n_shingles, component_id, text_hash, first`` for every row.
 
     Two documents link when their sets of ``words``-grams have a Jaccard
     similarity of at least ``percent`` per cent. ``component_id`` is the
-    smallest id that links reach.
+    smallest id that links reach. ``first`` marks one text of each
+    component, one with the smallest id; the id and ``text_hash``, Spark's
+    ``xxhash64`` of the text, name it.
     """
-    docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    docs = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash")).alias("row"), F.col(text).alias("text"))
     order = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, "text", words))
 
     def start():
@@ -180,11 +182,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
 
         return lambda texts: list(zip(*map(describe, texts), strict=True)) or [[], [], []]
 
-    described = stored(map_texts(docs, "text", ["id"], "set_key binary, n long, first_ngrams array<long>", start), "ngram-sets")
-    classes = (
-        described.where("n > 0").groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("first_ngrams").alias("first_ngrams"))
+    described = stored(map_texts(docs, "text", ["row"], "set_key binary, n long, first_ngrams array<long>", start), "ngram-sets")
+    by_set = described.where("n > 0").groupBy("set_key")
+    # Each distinct set is one node of the graph; its number holds from here on, as it is stored.
+    nodes = stored(
+        by_set.agg(F.min("row").alias("row"), F.min("row.id").alias("smallest"), (F.count("*") > 1).alias("several"))
+        .withColumn("id", F.monotonically_increasing_id()),
+        "distinct-sets",
     )
+    classes = by_set.agg(F.first("n").alias("n"), F.first("first_ngrams").alias("first_ngrams")).join(nodes.select("set_key", "id"), "set_key")
     sharing = Window.partitionBy("ngram")
     groups = stored(
         classes.select("id", "n", F.explode("first_ngrams").alias("ngram"))
@@ -200,7 +206,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     many = groups.where(F.col("size") > FEW)
 
     compared = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(many.select("id")).distinct()
-    compared = F.broadcast(compared) if compared.count() <= BROADCAST_IDS else compared
+    small = compared.count() <= BROADCAST_IDS
+    compared = nodes.join(F.broadcast(compared) if small else compared, "id", "left_semi").select("id", "row", "several")
+    texts = docs.join(F.broadcast(compared) if small else compared, "row")
+    texts = texts.where(~F.col("several")).union(texts.where("several").distinct())  # one copy of each set
 
     def cut() -> object:
         def compute(texts: list[str]) -> list:
@@ -213,11 +222,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
 
         return compute
 
-    sets = stored(map_texts(docs.join(compared, "id", "left_semi"), "text", ["id"], "parts array<struct<fragment int, ngrams array<long>>>", cut).select("id", F.inline("parts")), "ngram-fragments")
+    sets = stored(map_texts(texts, "text", ["id"], "parts array<struct<fragment int, ngrams array<long>>>", cut).select("id", F.inline("parts")), "ngram-fragments")
 
     links = verified(pairs, sets, percent).unionByName(links_of_large_groups(many, sets, percent))
     components = connected_components(links).withColumnRenamed("node", "id")
-    named = classes.select("set_key", "id").join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
+    linked = nodes.join(components, "id").select("id", "component", "row", "smallest")
+    firsts = linked.groupBy("component").agg(F.min("row").alias("first_row"), F.min("smallest").alias("component_id"))
+    named = nodes.join(components.join(firsts, "component"), "id", "left").select(
+        "set_key", F.coalesce("first_row", "row").alias("first_row"), F.coalesce("component_id", "smallest").alias("component_id")
+    )
     return described.join(named, "set_key", "left").select(
-        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+        F.col("row.id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "row.id").alias("component_id"),
+        "row.text_hash", F.coalesce(F.col("row") == F.col("first_row"), F.lit(True)).alias("first"),
     )

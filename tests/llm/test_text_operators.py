@@ -161,6 +161,20 @@ def test_near_duplicates_equal_comparing_every_pair(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_repeated_rows_and_shared_ids(spark):
+    from corpus_pipeline import drop_near_copies
+
+    # Made-up texts: 1 and 2 share half of their words, 3 is a near copy of 1, and id 3 also has a text of its own.
+    words = [f"w{i}" for i in range(300)]
+    half, near, other = " ".join(words[30:90]), " ".join([*words[:60], "end"]), " ".join(words[100:160])
+    rows = [(1, " ".join(words[:60])), (2, half), (2, half), (3, near), (3, other), (4, other + " end"), (5, "alone")]
+    docs = spark.createDataFrame([(i, t, None, None, 1) for i, t in [*rows, rows[0]]], DOCS)
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(docs, words=4, percent=85).collect())
+    assert found == [(1, 57, 1), (1, 57, 1), (2, 57, 2), (2, 57, 2), (3, 57, 3), (3, 58, 1), (4, 58, 3), (5, 1, 5)]
+    kept = {(r.doc_id, r.text) for r in drop_near_copies(spark, docs, "").collect()}
+    assert kept == {rows[0], (2, half), (3, other), (5, "alone")}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
