@@ -11,8 +11,9 @@ the article, and on the same blocks set in other layouts: other
 containers, and notices, forms and reader comments inside the article.
 
 Defined results: a null or empty page, and one without article text, gives
-an empty text; unclosed elements end with their parent; repeated rows give
-equal texts.
+an empty text; unclosed elements end with their parent, but a script, style
+or text field without an end runs to the end of the page, as in browsers;
+repeated rows give equal texts.
 """
 
 from __future__ import annotations
@@ -31,12 +32,15 @@ TRAINING_PAGES = 160
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 192, 24, 24
 WIDTH = PATH_SLOTS + WORD_SLOTS + 3
 
-# Comments, elements whose content is no text, tags, declarations.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.S | re.I,
-)
+# Elements whose content is no text of the page, each with what ends it.
+SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "noscript", "template", "svg", "textarea", "select")}
+SKIPPED["title"] = re.compile(r"</title\s*>|(?=</head\b|<body\b)", re.I)
+SAME_TAG = {tag: re.compile(rf"<(/?){tag}(?![\w:-])", re.I) for tag in SKIPPED}
+PLAIN = {"script", "style", "textarea"}  # no markup inside
+ATTRIBUTES = r"""((?:[^>"']|"[^"]*"|'[^']*')*)>"""
+OPENING = re.compile(ATTRIBUTES)
+# Comments, starts of skipped elements, tags, declarations.
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(SKIPPED)})(?![\w:-])|<(/?)([a-zA-Z][\w:-]*){ATTRIBUTES}|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -46,6 +50,20 @@ ENDED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 Block = tuple[tuple[str, ...], str, float]  # path, text, share of the text in links
 
 
+def end_of_skipped(html: str, tag: str, at: int) -> int:
+    """Where a skipped element ends whose attributes start at ``at``."""
+    opening = OPENING.match(html, at)
+    inside = opening.end() if opening else at
+    if opening and opening[1].endswith("/"):
+        following = SAME_TAG[tag].search(html, inside)
+        if not following or not following[1]:  # closed by itself: no end tag belongs to it
+            return inside
+    end = SKIPPED[tag].search(html, inside)
+    if end:
+        return end.end()
+    return len(html) if tag in PLAIN else inside
+
+
 def page_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order."""
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -70,9 +88,12 @@ def page_blocks(html: str) -> list[Block]:
             if any(tag == "a" for tag, _ in stack):
                 linked += len(text)
 
-    for found in MARKUP.finditer(html):
+    while found := MARKUP.search(html, at):
         add(html[at : found.start()])
         at = found.end()
+        if found[1]:
+            at = end_of_skipped(html, found[1].lower(), at)
+            continue
         closing, tag = found[2], (found[3] or "").lower()
         if not tag:
             continue
@@ -86,7 +107,7 @@ def page_blocks(html: str) -> list[Block]:
                 if stack[depth][0] == tag:
                     del stack[depth:]
                     break
-        elif tag not in VOID and not found[4].endswith("/"):
+        elif tag not in VOID and tag != "head" and not found[4].endswith("/"):  # a head may end without a tag
             if tag in ENDED_BY_NEXT:
                 for depth in range(len(stack) - 1, -1, -1):
                     if stack[depth][0] == tag:

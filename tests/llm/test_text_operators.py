@@ -252,3 +252,21 @@ def test_page_blocks_decode_and_join():
     blocks = page_text.page_blocks("<script>var a='</p>'</script><p>A &amp; <b>b</b>old<br>x  y<p>next <!-- no --> one</div>tail")
     assert [text for _, text, _ in blocks] == ["A & bold x y", "next one", "tail"]
     assert page_text.page_blocks("") == []
+
+
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<html><head><title>T</title><meta charset=utf-8><body><p>A<p>B", ["A", "B"]),
+        ("<head><title>T</title><link href=x><h1>A</h1><p>B", ["A", "B"]),
+        ("<head><title>T<body><p>A", ["A"]),
+        ("<p>A</p><svg viewBox='0 0 1 1' /><p>B</p><svg><text>no</text></svg><p>C</p>", ["A", "B", "C"]),
+        ("<script src='x' /><p>A</p><script>no</script><p>B", ["A", "B"]),
+        ("<script src=/x/>no</script><p>A<select><option>B", ["A", "B"]),
+        ("<p>A<script>no <p>no", ["A"]),
+    ],
+)
+def test_page_blocks_behind_elements_without_end_tag(html, texts):
+    blocks = page_text.page_blocks(html)
+    assert [text for _, text, _ in blocks] == texts
+    assert all("head" not in path for path, _, _ in blocks)
