@@ -7,7 +7,7 @@ surroundings. It is trained on labelled findings, which are what the
 patterns find in a bounded number of rows, against ordinary words and
 numbers of the same rows. Its output is calibrated on findings that it
 did not see, and the threshold is the highest that still finds nearly all
-of them.
+of them, whatever precision that gives; the network states it.
 
 Defined results: a null or empty text has no spans; spans of the patterns
 always stay; repeated rows give equal spans; without any labelled finding
@@ -80,6 +80,7 @@ class CharacterNetwork:
             "shift": np.zeros(1),
         }
         self.scale, self.offset, self.threshold = 1.0, 0.0, 1.0
+        self.precision = 1.0  # share of secrets among what the threshold lets through, on unseen findings
 
     def _forward(self, codes: np.ndarray) -> tuple:
         w = self.weights
@@ -121,7 +122,9 @@ class CharacterNetwork:
             error = 1 / (1 + np.exp(-(self.scale * score + self.offset))) - goal
             self.scale -= 0.05 * float((error * score).mean())
             self.offset -= 0.05 * float(error.mean())
-        self.threshold = max(0.5, float(np.quantile(self.probabilities(codes[labels == 1]), 1 - RECALL)))
+        chances = self.probabilities(codes)
+        self.threshold = float(np.quantile(chances[labels == 1], 1 - RECALL, method="lower"))
+        self.precision = float(labels[chances >= self.threshold].mean())
 
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.scale * self._forward(codes)[-1] + self.offset)))

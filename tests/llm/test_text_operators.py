@@ -270,3 +270,14 @@ def test_page_blocks_behind_elements_without_end_tag(html, texts):
     blocks = page_text.page_blocks(html)
     assert [text for _, text, _ in blocks] == texts
     assert all("head" not in path for path, _, _ in blocks)
+
+
+def test_secret_threshold_keeps_the_recall_where_labels_overlap():
+    # Made-up strings: secrets and ordinary words look alike, so many secrets score low.
+    codes = np.random.default_rng(9).integers(33, 127, (400, secret_scan.WIDTH))
+    labels = (np.arange(400) % 4 == 0).astype(float)
+    network = secret_scan.CharacterNetwork()
+    network.calibrate(codes, labels)
+    found = network.probabilities(codes) >= network.threshold
+    assert found[labels == 1].mean() >= secret_scan.RECALL
+    assert network.precision == labels[found].mean() < 0.5
