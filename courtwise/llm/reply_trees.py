@@ -13,7 +13,8 @@ Control strings inside a text get a backslash after their bracket, which
 Defined results: null texts, roles and scores count as empty, empty and
 zero; a reply to an unknown message starts a conversation; messages that
 answer each other in a circle have no root and are left out; ties between
-branches go to the smaller leaf id; line breaks in a role become spaces.
+branches go to the smaller leaf id; line breaks in a role become spaces;
+messages with a null tree id form one tree of their own.
 """
 
 from __future__ import annotations
@@ -68,6 +69,7 @@ def format_trees(messages: DataFrame, branches: int = 1, trained_role: str = "as
     with unique message ids in a tree. The ``branches`` best paths of each
     tree are formatted. Spans are start and end in code points, end exclusive.
     """
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))  # joins match structs that hold null
     paths = root_paths(messages)
     by_score = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), "leaf")
     chosen = (
@@ -99,7 +101,7 @@ def format_trees(messages: DataFrame, branches: int = 1, trained_role: str = "as
             F.array_sort(F.collect_list(F.struct("place", F.concat("head", "body", F.lit(CLOSE)).alias("turn")))).alias("turns"),
             F.array_sort(F.collect_list(F.when(F.col("trained"), spans))).alias("loss_spans"),
         )
-        .select("tree_id", "leaf", "branch", "n_turns", F.array_join("turns.turn", "").alias("formatted"), "loss_spans")
+        .select("tree_id.tree_id", "leaf", "branch", "n_turns", F.array_join("turns.turn", "").alias("formatted"), "loss_spans")
     )
 
 

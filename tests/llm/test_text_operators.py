@@ -281,3 +281,11 @@ def test_secret_threshold_keeps_the_recall_where_labels_overlap():
     found = network.probabilities(codes) >= network.threshold
     assert found[labels == 1].mean() >= secret_scan.RECALL
     assert network.precision == labels[found].mean() < 0.5
+
+
+def test_reply_trees_keep_messages_without_tree_id(spark):
+    # Made-up chat.
+    rows = [(None, 1, None, "user", "a", 0.0), (None, 2, 1, "assistant", "b", 0.0), (5, 1, None, "user", "c", 0.0)]
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    found = {r.tree_id: (r.n_turns, r.formatted) for r in format_trees(messages).collect()}
+    assert found == {None: (2, "<s>user\na</s><s>assistant\nb</s>"), 5: (1, "<s>user\nc</s>")}
