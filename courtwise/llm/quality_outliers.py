@@ -104,8 +104,8 @@ def concentrate(count: np.ndarray, sums: np.ndarray, products: np.ndarray) -> tu
     return centre, inverse
 
 
-def group_estimates(stats: DataFrame) -> DataFrame:
-    """``lang, source, n, centre, inverse``; null for all sources, or all languages too."""
+def summed_cells(stats: DataFrame) -> DataFrame:
+    """Count, sums and products of each grid cell, once for each group: ``lang, source``, null for all sources, or all languages too."""
     values = vector()
     d = len(values)
     cells = [F.greatest(F.least(F.floor(v / s), F.lit(CELLS)), F.lit(-CELLS)).alias(f"c{i}") for i, (v, s) in enumerate(zip(values, LEAST_SPREAD, strict=True))]
@@ -114,7 +114,14 @@ def group_estimates(stats: DataFrame) -> DataFrame:
     summed = stats.groupBy("lang", "source", *cells).agg(F.count("*").alias("n"), *sums, *products)
     everything = F.lit(None).cast("string")
     levels = F.array(F.struct("lang", "source"), F.struct("lang", everything.alias("source")), F.struct(everything.alias("lang"), everything.alias("source")))
-    leveled = summed.withColumn("of", F.explode(levels)).drop("lang", "source")
+    leveled = summed.withColumn("of", F.explode(levels)).select(F.col("of.lang").alias("lang"), F.col("of.source").alias("source"), *summed.columns[2:])
+    keys = leveled.columns[: 2 + d]
+    return leveled.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in leveled.columns[2 + d :]))
+
+
+def group_estimates(stats: DataFrame) -> DataFrame:
+    """``lang, source, n, centre, inverse``; null for all sources, or all languages too."""
+    d = len(LEAST_SPREAD)
 
     def estimate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         full = np.empty((len(rows), d, d))
@@ -124,8 +131,7 @@ def group_estimates(stats: DataFrame) -> DataFrame:
         centre, inverse = concentrate(rows["n"].to_numpy(float), rows[[f"s{i}" for i in range(d)]].to_numpy(float), full.reshape(len(rows), -1))
         return pd.DataFrame({"lang": [key[0]], "source": [key[1]], "n": [rows["n"].sum()], "centre": [centre], "inverse": [inverse.ravel()]})
 
-    by = leveled.select(F.col("of.lang").alias("lang"), F.col("of.source").alias("source"), "*").drop("of", *(f"c{i}" for i in range(d)))
-    return by.groupBy("lang", "source").applyInPandas(estimate, "lang string, source string, n long, centre array<double>, inverse array<double>")
+    return summed_cells(stats).drop(*(f"c{i}" for i in range(d))).groupBy("lang", "source").applyInPandas(estimate, "lang string, source string, n long, centre array<double>, inverse array<double>")
 
 
 def judge_documents(docs: DataFrame, text: str = "text", keep: list[str] | None = None, read_twice: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from courtwise.llm.components import connected_components
 from courtwise.llm.digest_index import DigestIndex
 from courtwise.llm.language_models import identify, train
 from courtwise.llm.pair_index_codec import decode_ids, encode_texts
-from courtwise.llm.quality_outliers import judge_documents, text_statistics
+from courtwise.llm.quality_outliers import COUNTS, judge_documents, summed_cells, text_statistics
 from courtwise.llm.reply_trees import format_trees, read_loss_text, read_turns
 from courtwise.llm.sequence_packing import pack_documents, pack_group
 from courtwise.llm.shingle_join import linked_in_block, near_duplicates
@@ -289,3 +289,10 @@ def test_reply_trees_keep_messages_without_tree_id(spark):
     messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
     found = {r.tree_id: (r.n_turns, r.formatted) for r in format_trees(messages).collect()}
     assert found == {None: (2, "<s>user\na</s><s>assistant\nb</s>"), 5: (1, "<s>user\nc</s>")}
+
+
+def test_quality_cells_are_summed_over_sources(spark):
+    rows = [(*text_statistics("plain words " * 40), "en", f"source {i}") for i in range(20)]
+    cells = summed_cells(spark.createDataFrame(rows, [*COUNTS, "lang", "source"])).collect()
+    assert len(cells) == 22
+    assert [c.n for c in cells if c.source is None] == [20, 20]
