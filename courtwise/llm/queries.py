@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_path
 from . import page_text, secret_scan
+from .conversation_repair import repair_conversations
 from .digest_index import DigestIndex
 from .language_models import identify, train
 from .pair_index_codec import encode_texts
@@ -116,3 +117,14 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return near_duplicates(read(spark, sf_dir, "documents"), words=4, percent=85).select("doc_id", "n_shingles", "component_id")
+
+
+def repair_report(conversations: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each of ``conv_ids``; a conversation without rows needs none."""
+    digest = F.sha2(F.array_join(F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"])), "\n"), 256)
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    repaired = repair_conversations(conversations).select(F.col("conv_id").alias("_id"), *counts, "audit", digest.alias("repaired_sha256"))
+    return conv_ids.select("conv_id").distinct().join(repaired, F.col("conv_id").eqNullSafe(F.col("_id")), "left").select(
+        "conv_id", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
