@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_path
 from . import page_text, secret_scan
+from .benchmark_overlap import find_overlaps
 from .conversation_repair import repair_conversations
 from .digest_index import DigestIndex
 from .language_models import identify, train
@@ -128,3 +129,12 @@ def repair_report(conversations: DataFrame, conv_ids: DataFrame) -> DataFrame:
         "conv_id", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts),
         F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
     )
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    found = find_overlaps(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
