@@ -121,10 +121,10 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         "document-hits",
     )
     # Many documents share a passage, so the items are looked up once for each set of windows.
+    clean, hit = by_doc.where("n_hit = 0"), by_doc.where("n_hit > 0")
     of_windows = (
-        by_doc.select("windows").where(F.size("windows") > 0).distinct().select("windows", F.explode("windows").alias("window"))
+        hit.select("windows").distinct().select("windows", F.explode("windows").alias("window"))
         .join(windows, "window").join(by_item, "words").groupBy("windows").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     )
-    return by_doc.join(of_windows, "windows", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        "doc_id", "n_words", "n_hit", F.coalesce("items", F.array().cast("array<string>")).alias("items")
-    )
+    listed = hit.join(stored(of_windows, "items-of-windows"), "windows").unionByName(clean.withColumn("items", F.array().cast("array<string>")))
+    return listed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "n_words", "n_hit", "items")
