@@ -57,19 +57,16 @@ def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
 
 
 def tree_levels(leaves: DataFrame) -> DataFrame:
-    """All nodes ``tree, level, pos, digest`` of the trees over ``leaves`` (``tree, pos, digest``)."""
-    level = leaves.select("tree", F.lit(0).alias("level"), "pos", "digest")
-    nodes, height = level, 0
-    while True:
-        joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "digest"))), lambda node: node["digest"]), "")
-        # A tree of one node is finished; any other has a node at place 1.
-        growing = level.where("pos = 1").select("tree")
-        if growing.isEmpty():
-            return nodes
-        height += 1
-        runs = level.join(growing, "tree", "left_semi").groupBy("tree", F.floor(F.col("pos") / ARITY).alias("pos"))
-        level = stored(runs.agg(F.sha2(joined, 256).alias("digest")).select("tree", F.lit(height).alias("level"), "pos", "digest"), "tree-level")
+    """All nodes ``tree, level, pos, digest`` of the trees over ``leaves`` (``tree, size, pos, digest``)."""
+    level = leaves.select("tree", F.lit(0).alias("level"), "pos", "digest", "size")
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "digest"))), lambda node: node["digest"]), "")
+    nodes, height, widest = level, 0, leaves.agg(F.max("size")).first()[0] or 0
+    while widest > 1:
+        height, widest = height + 1, -(-widest // ARITY)
+        runs = level.where("size > 1").groupBy("tree", F.floor(F.col("pos") / ARITY).alias("pos"), F.ceil(F.col("size") / ARITY).alias("size"))
+        level = stored(runs.agg(F.sha2(joined, 256).alias("digest")).select("tree", F.lit(height).alias("level"), "pos", "digest", "size"), "tree-level")
         nodes = nodes.unionByName(level)
+    return nodes.drop("size")
 
 
 def missing_nodes(ranges: DataFrame) -> DataFrame:
@@ -163,15 +160,17 @@ def prove_documents(docs: DataFrame, received_text: str = "text") -> DataFrame:
 
     sources = leaves.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("size"), F.min("at").alias("first"))
     sources = numbered(sources, ["_source"], "tree")
+    trees = sources.count()
     leaves = leaves.join(sources, F.col("source").eqNullSafe(F.col("_source"))).select(
         F.floor(F.col("at") / PART).alias("part"), "doc_id", "tree", (F.col("at") - F.col("first")).alias("pos"),
-        "size", F.lit(sources.count()).cast("long").alias("trees"), "digest", "received",
+        "size", F.lit(trees).cast("long").alias("trees"), "digest", "received",
     )
     leaves = stored(leaves, "leaves")
 
     nodes = tree_levels(leaves)
-    tops = nodes.where("pos = 0").groupBy("tree").agg(F.max_by("digest", "level").alias("digest"))
-    nodes = nodes.unionByName(tree_levels(stored(tops.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("pos"), "digest"), "subroots")))
+    subroots = nodes.where("pos = 0").groupBy("tree").agg(F.max_by("digest", "level").alias("digest"))
+    subroots = subroots.select(F.lit(TOP).cast("long").alias("tree"), F.lit(trees).cast("long").alias("size"), F.col("tree").alias("pos"), "digest")
+    nodes = nodes.unionByName(tree_levels(stored(subroots, "subroots")))
 
     ranges = leaves.groupBy("part", "tree", "size").agg(F.min("pos").alias("low"), F.max("pos").alias("high"))
     over_sources = leaves.groupBy("part", F.col("trees").alias("size")).agg(F.min("tree").alias("low"), F.max("tree").alias("high"))
