@@ -166,8 +166,10 @@ def _staged_rewrite(
     fs.remove_own(spark, staging)
 
 
-def _after(target: DataFrame, watermark: str, mark: str) -> Column:
-    """Rows after a mark that was read as text, compared in the column's own type."""
+def _after(target: DataFrame, watermark: str, mark: str | None) -> Column:
+    """Rows after a mark that was read as text, compared in the column's own type; without a mark, all dated rows."""
+    if mark is None:
+        return F.col(watermark).isNotNull()
     return F.col(watermark) > F.lit(mark).cast(target.schema[watermark].dataType)
 
 
@@ -175,7 +177,8 @@ def _apply_append(spark: SparkSession, path: str, entry: dict) -> None:
     """Append the staged rows that are not there yet.
 
     Before the load the table had no rows after the mark, so those that it
-    has now come from an append that stopped.
+    has now come from an append that stopped. Without a mark it had no
+    dated row at all.
     """
     staged, target = spark.read.parquet(entry["staging"]), spark.read.parquet(path)
     present = target.filter(_after(target, entry["watermark"], entry["mark"])).select(*staged.columns)
@@ -194,11 +197,10 @@ def load_append(spark: SparkSession, path: str, source: DataFrame, watermark: st
     if is_loaded(spark, path):
         resume_pending(spark, path)
     target = _read(spark, path)
-    if target is not None:
-        guard_schema_change(target.schema, source.schema)
-        mark = target.agg(F.max(watermark).cast("string").alias("mark")).first()["mark"]
-    if target is None or mark is None:
-        return first_load(spark, source, path) if target is None else _append_all(spark, source, path)
+    if target is None:
+        return first_load(spark, source, path)
+    guard_schema_change(target.schema, source.schema)
+    mark = target.agg(F.max(watermark).cast("string").alias("mark")).first()["mark"]
     run = uuid.uuid4().hex[:12]
     entry = {"staging": path.rstrip("/") + f"__staging/{run}", "watermark": watermark, "mark": mark}
     source.filter(_after(target, watermark, mark)).write.parquet(entry["staging"])
@@ -210,11 +212,6 @@ def load_append(spark: SparkSession, path: str, source: DataFrame, watermark: st
     return loaded.filter(_after(loaded, watermark, mark))
 
 
-def _append_all(spark: SparkSession, source: DataFrame, path: str) -> DataFrame:
-    source.write.mode("append").parquet(path)
-    return source
-
-
 def _cut(mark, lookback_days: int):
     return mark - dt.timedelta(days=lookback_days) if lookback_days else mark
 
@@ -248,36 +245,39 @@ def load_delete_insert(
     date_col: str,
     lookback_days: int = 0,
     unique_key: bool = False,
+    partition_col: str | None = None,
 ) -> DataFrame:
     """Replace target rows whose key appears among source rows after the mark.
 
     The mark is the target's latest ``date_col``; source rows dated after
     ``mark - lookback_days`` are new. Next state: target rows whose key is
     not among the new rows, unchanged, plus all new rows. The table is
-    partitioned by ``date_col`` and only partitions that gain or lose rows
-    are rewritten. An absent or empty target loads everything. With
+    partitioned by ``partition_col``, such as the month of the date, or else
+    by ``date_col``, and only partitions that gain or lose rows are
+    rewritten. An absent or empty target loads everything. With
     ``unique_key`` a repeated key among the new rows fails the run (the
     merge strategy). The new rows are computed once and stored in the
     run's staging folder, which cuts their lineage.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    part = partition_col or date_col
     resume_pending(spark, path)
     target = _read(spark, path)
     if target is None:
         if not unique_key:
-            return first_load(spark, source, path, date_col)
+            return first_load(spark, source, path, part)
         # Check the key on a stored copy, so the rows are computed only once.
         delta_path = path.rstrip("/") + f"__staging/{uuid.uuid4().hex[:12]}-first"
         source.write.mode("overwrite").parquet(delta_path)
         try:
             staged = spark.read.parquet(delta_path)
             _check_unique(staged, keys, unique_key)
-            first_load(spark, staged, path, date_col)
+            first_load(spark, staged, path, part)
         finally:
             fs.remove_own(spark, delta_path)
         return spark.read.parquet(path)
-    target = target.select(*source.columns)
     guard_schema_change(target.schema, source.schema)
+    target = target.select(*source.columns)
     mark = _mark(spark, path, target, date_col)
     new = source if mark is None else source.filter(F.col(date_col) > F.lit(_cut(mark, lookback_days)))
     run = uuid.uuid4().hex[:12]
@@ -290,11 +290,11 @@ def load_delete_insert(
         # A key that holds the date can only recur on the new rows' dates.
         recent = target.filter(F.col(date_col) > F.lit(_cut(mark, lookback_days))) if date_col in keys and mark is not None else target
         replaced = recent.join(new_keys, keys, "left_semi")
-        touched = sorted(set(_touched_values(new, date_col)) | set(_touched_values(replaced, date_col)))
+        touched = sorted(set(_touched_values(new, part)) | set(_touched_values(replaced, part)))
         if touched:
-            kept = target.filter(F.col(date_col).isin(touched)).join(new_keys, keys, "left_anti")
+            kept = target.filter(F.col(part).isin(touched)).join(new_keys, keys, "left_anti")
             kind = "date" if isinstance(touched[0], dt.date) else "text"
-            _staged_rewrite(spark, path, kept.unionByName(new), date_col, touched, kind)
+            _staged_rewrite(spark, path, kept.unionByName(new), part, touched, kind)
     finally:
         fs.remove_own(spark, delta_path)
     return spark.read.parquet(path)
@@ -315,9 +315,10 @@ def load_merge(
     keys: Sequence[str],
     date_col: str,
     lookback_days: int = 0,
+    partition_col: str | None = None,
 ) -> DataFrame:
     """Upsert source rows after the mark on ``keys``; a repeated key fails the run."""
-    return load_delete_insert(spark, path, source, list(keys), date_col, lookback_days, unique_key=True)
+    return load_delete_insert(spark, path, source, list(keys), date_col, lookback_days, unique_key=True, partition_col=partition_col)
 
 
 def month_start(d: dt.date, back: int = 0) -> dt.date:

@@ -25,10 +25,12 @@ TABLE_EXTRA_SOURCES = {"fct_tournament_entries": ("tournament_entries",)}
 
 
 class Club:
-    def __init__(self, spark: SparkSession, source_dir: str, params: ClubParams = DEFAULT_PARAMS):
+    def __init__(self, spark: SparkSession, source_dir: str, params: ClubParams = DEFAULT_PARAMS, **relations: DataFrame):
+        """``relations`` replace relations of this class by their name, such as ``staged_bookings``."""
         self.spark = spark
         self.source_dir = source_dir
         self.params = params
+        self.__dict__.update(relations)
 
     def raw(self, name: str) -> DataFrame:
         """The declared scan of one source; built once per club, so the folder is listed once."""

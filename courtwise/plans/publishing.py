@@ -11,12 +11,9 @@ from courtwise.plans.club import Club
 from courtwise.plans.contracts import schema_of
 from courtwise.sources.sinks import publish, publish_view
 
-# Partition column of each incrementally loaded table.
-PARTITION_OF = {
-    "fct_daily_court_stats": "reservation_date",
-    "fct_hourly_weather_usage": "reservation_date",
-    "fct_reservation_events": "reservation_month",
-}
+MONTH = "reservation_month"
+# Tables stored by month of the reservation date.
+BY_MONTH = ("fct_daily_court_stats", "fct_hourly_weather_usage", "fct_reservation_events")
 
 
 def contracted(club: Club, table: str) -> DataFrame:
@@ -36,9 +33,17 @@ def publish_full(club: Club, table: str, path: str) -> DataFrame:
     return publish(contracted(club, table), path)
 
 
-def events_with_month(club: Club) -> DataFrame:
-    df = contracted(club, "fct_reservation_events")
-    return df.withColumn("reservation_month", F.date_format("reservation_date", "yyyy-MM"))
+def storable(club: Club, table: str) -> DataFrame:
+    """The contracted relation as it is stored: with the month column if the table is laid out by month."""
+    df = contracted(club, table)
+    return df.withColumn(MONTH, F.date_format("reservation_date", "yyyy-MM")) if table in BY_MONTH else df
+
+
+def store_table(df: DataFrame, table: str, path: str) -> DataFrame:
+    """Write a whole table in its layout; rebalancing gathers each month in few files and still splits a large one."""
+    if table not in BY_MONTH:
+        return publish(df, path)
+    return publish(df.hint("rebalance", MONTH), path, [MONTH])
 
 
 def load_table(club: Club, table: str, path: str) -> DataFrame:
@@ -51,15 +56,14 @@ def load_table(club: Club, table: str, path: str) -> DataFrame:
     spark, p = club.spark, club.params
     if table == "fct_reservation_events":
         return load_microbatch(
-            spark, path, events_with_month(club), "reservation_date", p.as_of, 3, p.start_date,
-            partition_col="reservation_month",
+            spark, path, storable(club, table), "reservation_date", p.as_of, 3, p.start_date, partition_col=MONTH
         )
     if table == "fct_daily_court_stats":
-        return load_delete_insert(spark, path, contracted(club, table), "daily_court_key", "reservation_date")
+        return load_delete_insert(spark, path, storable(club, table), "daily_court_key", "reservation_date", partition_col=MONTH)
     if table == "fct_hourly_weather_usage":
         return load_merge(
-            spark, path, contracted(club, table), ["reservation_date", "start_hour", "court_number"],
-            "reservation_date",
+            spark, path, storable(club, table), ["reservation_date", "start_hour", "court_number"],
+            "reservation_date", partition_col=MONTH,
         )
     if table == "fct_weather":
         if not is_loaded(spark, path):

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from courtwise.operators.contract import enforce_contract
+from courtwise.operators.incremental import month_start
 from courtwise.params import DEFAULT_PARAMS
 from courtwise.plans import audits as club_audits
-from courtwise.plans import build, facts
+from courtwise.plans import build, facts, forecast
 from courtwise.plans import occupancy as occ
 from courtwise.plans import reports
 from courtwise.plans.club import Club
@@ -306,6 +307,11 @@ def duplicate_booking_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.duplicate_booking_report(_club(spark, source_dir).raw("court_usage"))
 
 
+def forecast_court_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked slots per court and day of the latest month, forecast from the months before."""
+    return forecast.forecast_court_demand(_club(spark, source_dir).daily_court_stats, month_start(AS_OF) - dt.timedelta(days=1))
+
+
 # --- Audits ---------------------------------------------------------------------------------
 
 def audit_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
