@@ -236,3 +236,40 @@ def test_history_changes_name_what_differs(spark, workdir):
     history = load_snapshot(spark, path, spark.createDataFrame([(1, "z", "y", "p"), (2, "x", "y", "q")], kind), "k", ["b", "a"], _ts(2))
     got = {tuple(r) for r in history_changes(history, "k", ["b", "a"]).collect()}
     assert got == {(1, _ts(1), 1, None), (2, _ts(1), 1, None), (1, _ts(2), 2, "b,a")}
+
+
+@pytest.mark.parametrize("load", ["delete_insert", "merge"])
+@pytest.mark.parametrize("drift", ["missing", "added", "retyped"])
+def test_loads_refuse_drift_before_they_write(spark, workdir, load, drift):
+    path = f"{workdir}/stats"
+    rows = [("a_1", D(2024, 1, 1), 1), ("a_2", D(2024, 1, 2), 2)]
+    _stats(spark, rows[:1]).write.partitionBy("day").parquet(path)
+    source = _stats(spark, rows)
+    source = {"missing": source.drop("v"), "added": source.withColumn("w", F.lit(1)), "retyped": source.withColumn("v", F.col("v").cast("int"))}[drift]
+    with pytest.raises(SchemaDriftError):
+        load_delete_insert(spark, path, source, "k", "day") if load == "delete_insert" else load_merge(spark, path, source, ["day", "k"], "day")
+    assert [(r.k, r.v) for r in spark.read.parquet(path).collect()] == [("a_1", 1)]
+
+
+def test_append_to_an_empty_table_that_stopped_is_completed(spark, workdir):
+    path, kind = f"{workdir}/weather", "datetime timestamp_ntz, t double"
+    source = spark.createDataFrame([(_ts(9), 1.0), (_ts(12), 2.0)], kind)
+    source.limit(0).write.parquet(path)
+    source.write.parquet(f"{workdir}/staged")
+    entry = {"staging": f"{workdir}/staged", "watermark": "datetime", "mark": None}
+    fs.write_text(spark, f"{_journal(path)}/run.pending", json.dumps(entry))
+    source.filter("t = 2").write.mode("append").parquet(path)  # only the latest row landed
+    for _ in range(2):
+        load_append(spark, path, source, "datetime")
+        assert sorted(r.t for r in spark.read.parquet(path).collect()) == [1.0, 2.0]
+
+
+def test_month_layout_keeps_other_days_of_a_month(spark, workdir):
+    path = f"{workdir}/stats"
+    month = lambda rows: _stats(spark, rows).withColumn("month", F.date_format("day", "yyyy-MM"))
+    month([("a_1", D(2024, 1, 1), -1), ("a_2", D(2024, 1, 2), -1)]).write.partitionBy("month").parquet(path)
+    source = month([("a_1", D(2024, 1, 1), 5), ("a_3", D(2024, 1, 3), 7), ("a_4", D(2024, 2, 1), 8)])
+    for _ in range(2):
+        load_delete_insert(spark, path, source, "k", "day", partition_col="month")
+    assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [("a_1", -1), ("a_2", -1), ("a_3", 7), ("a_4", 8)]
+
