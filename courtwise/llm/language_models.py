@@ -18,10 +18,10 @@ the first language in alphabetical order; repeated rows are scored alike.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ CHECKED_PER_LANGUAGE = 150
 ORDER = 4
 BITS = 12  # of a packed character: 4 characters to a 64-bit integer
 DISCOUNT = 0.75
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 
 

@@ -37,7 +37,8 @@ SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style",
 SKIPPED["title"] = re.compile(r"</title\s*>|(?=</head\b|<body\b)", re.I)
 SAME_TAG = {tag: re.compile(rf"<(/?){tag}(?![\w:-])", re.I) for tag in SKIPPED}
 PLAIN = {"script", "style", "textarea"}  # no markup inside
-ATTRIBUTES = r"""((?:[^>"']|"[^"]*"|'[^']*')*)>"""
+# A quote opens a value only behind an equals sign; elsewhere it is an ordinary character.
+ATTRIBUTES = r"""((?>=\s*"[^"]*"|=\s*'[^']*'|=|[^>=]+)*+)>"""
 OPENING = re.compile(ATTRIBUTES)
 # Comments, starts of skipped elements, tags, declarations.
 MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(SKIPPED)})(?![\w:-])|<(/?)([a-zA-Z][\w:-]*){ATTRIBUTES}|<[!?][^>]*>", re.S | re.I)

@@ -194,7 +194,7 @@ def test_language_models_tell_languages_apart_on_unseen_rows(spark):
     syllables = {"xa": ["ka", "to", "ri", "mu"], "xb": ["sch", "ung", "ein", "er"], "xc": ["eau", "que", "oi", "ll"]}
     write = lambda x: " ".join("".join(rng.choice(syllables[x], rng.integers(1, 4))) for _ in range(40))
     rows = [(i, write(x), x, None, 1) for i, x in enumerate(list(syllables) * 60)]
-    docs = spark.createDataFrame([*rows, (900, None, None, None, 1), (901, "12 !?", None, None, 1)], DOCS)
+    docs = spark.createDataFrame([*rows, (900, None, None, None, 1), (901, "12 !? ½ ² Ⅷ", None, None, 1)], DOCS)
     found = {r.doc_id: r for r in identify(docs, train(docs.where("doc_id % 4 != 2"))).collect()}
     assert all(found[i].lang_pred == x and found[i].score > 0.5 for i, _, x, _, _ in rows if i % 4 == 2)
     assert {found[900].lang_pred, found[901].lang_pred} == {"und"}
@@ -264,6 +264,9 @@ def test_page_blocks_decode_and_join():
         ("<script src='x' /><p>A</p><script>no</script><p>B", ["A", "B"]),
         ("<script src=/x/>no</script><p>A<select><option>B", ["A", "B"]),
         ("<p>A<script>no <p>no", ["A"]),
+        ("<p title=it's>One two</p><p>don't stop</p>", ["One two", "don't stop"]),
+        ("""<p>A<img alt="5" tall"> B</p><a title = "x > y" b='>'>C</a>""", ["A", "B", "C"]),
+        ("<p>A" + ' x="1"' * 5000 + "<p" + ' x="1"' * 5000, ["A" + ' x="1"' * 5000 + "<p" + ' x="1"' * 5000]),
     ],
 )
 def test_page_blocks_behind_elements_without_end_tag(html, texts):
