@@ -114,9 +114,15 @@ def write_history(spark: SparkSession, path: str, next_state: DataFrame) -> Data
 def load_snapshot(
     spark: SparkSession, path: str, current: DataFrame, key: str, check_cols: Sequence[str], run_ts: dt.datetime
 ) -> DataFrame:
-    """Apply one load to the history table at ``path`` (created on the first load)."""
+    """Apply one load to the history table at ``path`` (created on the first load).
+
+    Loads must come in time order; an earlier one is refused, as it would close
+    versions before they began. :func:`load_in_any_order` takes late loads.
+    """
     resume_history(spark, path)
     history = spark.read.parquet(path) if fs.has_data(spark, path) else None
+    if history is not None and history.filter(F.col("valid_from") > wall_clock(run_ts)).limit(1).count():
+        raise ValueError(f"load of {run_ts} is older than the history at {path}")
     return write_history(spark, path, snapshot_scd2(history, current, key, check_cols, run_ts))
 
 
@@ -141,3 +147,71 @@ def history_changes(history: DataFrame, key: str, check_cols: Sequence[str]) ->
         version.alias("version"),
         F.when(version > 1, F.array_join(changed, ",")).alias("changed_attributes"),
     )
+
+
+def apply_load(history: DataFrame | None, current: DataFrame, key: str, check_cols: Sequence[str], load_ts: dt.datetime) -> DataFrame:
+    """Next state of a history whose loads may arrive in any order.
+
+    ``current`` holds one row per ``key``, as it stood at ``load_ts``. The
+    result is what all loads so far give in time order: one version per key
+    and longest run of successive loads without a tracked change, from the
+    run's first load (``valid_from``) to the key's next version (``valid_to``,
+    NULL for the last). A key absent from a load stays as it was. Applying a
+    load again changes nothing; other rows for the same instant replace it.
+
+    Each version remembers the loads that confirmed it (``loaded_at``). A late
+    load cuts every version at its instant, puts its own rows there, and joins
+    neighbours that agree. All of it happens in one shuffle by key. Only the
+    key and the tracked columns are kept, as others may differ inside a version.
+    """
+    ts = wall_clock(load_ts)
+    cols = [key, *check_cols]
+    pieces = current.select(*cols, F.array(ts).alias("loaded_at"))
+    if history is not None:
+        cut = F.array(F.filter("loaded_at", lambda t: t < ts), F.filter("loaded_at", lambda t: t > ts))
+        pieces = pieces.unionByName(history.select(*cols, F.explode(cut).alias("loaded_at")).filter(F.size("loaded_at") > 0))
+    tracked = F.struct(*check_cols)
+    by_time = Window.partitionBy(key).orderBy(F.col("loaded_at")[0])
+    changed = F.lag(F.lit(1)).over(by_time).isNull() | ~tracked.eqNullSafe(F.lag(tracked).over(by_time))
+    runs = pieces.withColumn("__new", changed.cast("int")).withColumn("__run", F.sum("__new").over(by_time))
+    versions = runs.groupBy(*cols, "__run").agg(F.array_sort(F.flatten(F.collect_list("loaded_at"))).alias("loaded_at"))
+    versions = versions.withColumn("valid_from", F.col("loaded_at")[0])
+    valid_to = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return versions.select(*cols, "valid_from", valid_to.alias("valid_to"), "loaded_at")
+
+
+def read_timeline(spark: SparkSession, path: str) -> DataFrame | None:
+    """The history that :func:`load_in_any_order` keeps at ``path``; None before the first load."""
+    pointer = f"{path}/_current"
+    return spark.read.parquet(fs.read_text(spark, pointer).strip()) if fs.exists(spark, pointer) else None
+
+
+def load_in_any_order(
+    spark: SparkSession, path: str, current: DataFrame, key: str, check_cols: Sequence[str], load_ts: dt.datetime
+) -> DataFrame:
+    """Apply one load to the history at ``path``, however late it arrives.
+
+    The next state is written whole to a folder of its own before the pointer
+    names it. A load that stops half way leaves the history as it was and is
+    simply applied again.
+    """
+    state = f"{path}/states/{uuid.uuid4().hex[:12]}"
+    apply_load(read_timeline(spark, path), current, key, check_cols, load_ts).write.parquet(state)
+    fs.write_text(spark, f"{path}/_current", state)
+    return spark.read.parquet(state)
+
+
+def attach_version(df: DataFrame, history: DataFrame, key: str, day: str, columns: dict[str, str]) -> DataFrame:
+    """Add to each row the version of its ``key`` that is valid at 00:00 of ``day``.
+
+    ``columns`` maps columns of the history to their new names; they are NULL
+    without a key or before its first version. Versions are looked up once per
+    distinct key and day, and joined back on both, so a key with very many
+    rows is spread over its days. No row is lost or doubled.
+    """
+    at = F.col("__day").cast("timestamp_ntz")
+    wanted = df.select(F.col(key).alias("__key"), F.col(day).alias("__day")).dropna().distinct()
+    versions = history.select(F.col(key).alias("__version_of"), F.col("valid_from").alias("__from"), F.col("valid_to").alias("__to"), *(F.col(c).alias(name) for c, name in columns.items()))
+    valid = (F.col("__key") == F.col("__version_of")) & (F.col("__from") <= at) & (F.col("__to").isNull() | (F.col("__to") > at))
+    found = wanted.join(versions, valid).select("__key", "__day", *columns.values())
+    return df.join(found, (df[key] == found["__key"]) & (df[day] == found["__day"]), "left").drop("__key", "__day")

@@ -11,6 +11,8 @@ every slot kind is generated in that one pass.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -261,3 +263,67 @@ def bucket_overlap_join(
         & (F.col(rs) < F.col(le))
         & (F.floor(later_start / bucket_seconds).cast("int") == F.col("__bucket"))
     ).drop("__bucket")
+
+
+def peak_in_progress(df: DataFrame, keys: Sequence[str], start: str, end: str, bucket_seconds: int = 3600) -> DataFrame:
+    """The largest number of intervals in progress at once, per group and time bucket.
+
+    Returns ``keys``, ``bucket`` (from 0), ``peak`` and ``peak_start``, the
+    earliest second of day with that number; buckets without an interval have
+    no row, and intervals without length are never in progress. Starts and
+    ends are summed per second before they are ordered, so a group holds at
+    most one row per second of its bucket.
+    """
+    keys = [*keys, "bucket"]
+    first, last = F.floor(F.col(start) / bucket_seconds), F.floor((F.col(end) - 1) / bucket_seconds)
+    parts = df.filter(F.col(end) > F.col(start)).withColumn("bucket", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+    steps = F.array(
+        F.struct(F.greatest(F.col(start), F.col("bucket") * bucket_seconds).cast("int").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.least(F.col(end), (F.col("bucket") + 1) * bucket_seconds).cast("int").alias("at"), F.lit(-1).alias("change")),
+    )
+    changes = parts.select(*keys, F.inline(steps)).groupBy(*keys, "at").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy(*keys).orderBy("at"))
+    levels = changes.select(*keys, F.struct(running.alias("n"), (-F.col("at")).alias("earliest")).alias("level"))
+    return levels.groupBy(*keys).agg(F.max("level").alias("level")).select(
+        *keys, F.col("level.n").alias("peak"), (-F.col("level.earliest")).alias("peak_start")
+    )
+
+
+def place_intervals(
+    df: DataFrame, day: str, resource: str, start: str, end: str, fixed: str, resources: str, out: str
+) -> DataFrame:
+    """Give each interval that is not ``fixed`` a free resource on its day, or NULL if all are taken.
+
+    ``fixed`` intervals keep their resource and must not overlap on it.
+    ``resources`` is an array column with the resources to choose from. The
+    others are placed in order of start, end and own resource, on their own
+    resource if it is free and else on the first free one. As nothing placed
+    moves again, an interval left over fits nowhere. Returns the rows that
+    were to be placed, with ``out``. One group is one day over all resources.
+    """
+    kept = [f for f in df.schema.fields if f.name not in (fixed, resources)]
+    schema = T.StructType([*kept, T.StructField(out, T.LongType())])
+
+    def place(rows: pd.DataFrame) -> pd.DataFrame:
+        # Per resource, starts and ends of its intervals; both ascend, as nothing overlaps.
+        taken: dict[int, tuple[list[int], list[int]]] = defaultdict(lambda: ([], []))
+        stay = rows[rows[fixed] & rows[resource].notna()].sort_values([start, end])
+        for where, s, e in zip(stay[resource], stay[start], stay[end], strict=True):
+            taken[int(where)][0].append(s)
+            taken[int(where)][1].append(e)
+        move = rows[~rows[fixed]].sort_values([start, end, resource])
+        found: list[int | None] = []
+        for own, s, e, choice in zip(move[resource], move[start], move[end], move[resources], strict=True):
+            place_at = None
+            for where in sorted(choice, key=lambda r: (r != own, r)):
+                starts, ends = taken[int(where)]
+                i = bisect_right(ends, s)  # the first interval that ends later
+                if i == len(starts) or starts[i] >= e:
+                    starts.insert(i, s)
+                    ends.insert(i, e)
+                    place_at = int(where)
+                    break
+            found.append(place_at)
+        return move[[f.name for f in kept]].assign(**{out: pd.array(found, dtype="Int64")})
+
+    return df.groupBy(day).applyInPandas(place, schema)

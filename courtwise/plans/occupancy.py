@@ -16,12 +16,15 @@ from courtwise.functions.calendar import add_interval_bounds, date_in_ranges_exp
 from courtwise.functions.clean import clock_text_expr, clock_text_seconds_expr
 from courtwise.functions.keys import natural_key_expr, surrogate_key_expr
 from courtwise.functions.metrics import int_div, pct_half_up_expr
-from courtwise.functions.predicates import within_hours_expr
+from courtwise.functions.predicates import ideal_weather_expr, within_hours_expr
+from courtwise.operators.asof import latest_values
 from courtwise.operators.dedup import dedup_first
 from courtwise.operators.intervals import (
     bucket_overlap_join,
     greedy_schedule,
     mark_overlaps,
+    peak_in_progress,
+    place_intervals,
     survives_expr,
     tile_days,
 )
@@ -351,3 +354,45 @@ def lesson_booking_clashes(lessons: DataFrame, survivors: DataFrame) -> DataFram
         clock_text_expr("__bs").alias("booking_start"),
         int_div(overlap, F.lit(60)).cast("int").alias("overlap_minutes"),
     )
+
+
+def peak_courts_in_use(survivors: DataFrame, params: ClubParams) -> DataFrame:
+    """The most courts booked at the same moment, per day and hour, and when that was first reached.
+
+    Surviving bookings of one court never overlap, so each one in progress is
+    a court in use.
+    """
+    booked = survivors.filter(F.col("reservation_type").isin(*params.booked_types))
+    peaks = peak_in_progress(booked, ["reservation_date"], "start_s", "end_s")
+    return peaks.select(
+        "reservation_date", F.col("bucket").alias("hour"), F.col("peak").alias("peak_courts"), clock_text_expr("peak_start").alias("peak_start")
+    )
+
+
+def reassign_rejected_bookings(bookings: DataFrame, courts: DataFrame, params: ClubParams) -> DataFrame:
+    """Each booking rejected as an overlap, with a court that is free at its time (NULL if none is).
+
+    ``courts`` holds the club's court numbers, which are few.
+    """
+    marked = overlap_marked(bookings, params).select(
+        "reservation_id", F.col("court_number").cast("bigint").alias("court_number"), "reservation_date", "start_time", "end_time",
+        "start_s", "end_s", survives_expr("start_s", "blocking_end_s").alias("kept"),
+    )
+    choice = courts.agg(F.sort_array(F.collect_set(F.col("court_number").cast("bigint")))).scalar()
+    rows = marked.withColumn("courts", F.when(~F.col("kept"), choice))
+    return place_intervals(rows, "reservation_date", "court_number", "start_s", "end_s", "kept", "courts", "new_court_number").drop("start_s", "end_s")
+
+
+def usage_with_latest_weather(hourly: DataFrame, weather: DataFrame) -> DataFrame:
+    """Court-hours with the latest temperature, rain and wind known when the hour began.
+
+    ``oldest_reading`` tells how far back the oldest of the three lies.
+    """
+    measures = ("temperature", "precipitation", "wind_speed")
+    start = F.col("reservation_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("start_hour"))
+    usage = hourly.select("reservation_date", "start_hour", "court_number", "booked_slots", "available_slots", start.alias("datetime"))
+    known = latest_values(usage, weather, "datetime", measures)
+    return usage.join(known, "datetime", "left").select(
+        "reservation_date", "start_hour", "court_number", "booked_slots", "available_slots", *measures,
+        ideal_weather_expr(*measures).alias("ideal_weather"), F.least(*(f"{m}_at" for m in measures)).alias("oldest_reading"),
+    )

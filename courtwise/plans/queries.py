@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from courtwise.operators.contract import enforce_contract
+from courtwise.operators.distinct_periods import activity_by_previous_day, count_month_runs
 from courtwise.operators.incremental import month_start
 from courtwise.params import DEFAULT_PARAMS
 from courtwise.plans import audits as club_audits
@@ -24,6 +25,7 @@ from courtwise.plans.contracts import schema_of
 from courtwise.plans.publishing import load_table, materialize
 from courtwise.plans.staging import STAGED_RESERVATION_COLUMNS
 from courtwise.session import new_work_path
+from courtwise.sources.sinks import publish
 
 AS_OF = DEFAULT_PARAMS.as_of
 FRESHNESS_AS_OF = dt.datetime(2025, 7, 15)
@@ -107,6 +109,38 @@ def lesson_booking_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
     return occ.lesson_booking_clashes(club.staged_lessons, club.surviving_bookings)
 
 
+def peak_courts_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many courts were in use at the busiest moment of every hour."""
+    club = _club(spark, source_dir)
+    return occ.peak_courts_in_use(club.surviving_bookings, club.params)
+
+
+def reassign_rejected_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Another free court at the same time for bookings rejected as overlaps."""
+    club = _club(spark, source_dir)
+    return occ.reassign_rejected_bookings(club.reservations, occ.court_numbers(club.staged_bookings), club.params)
+
+
+def usage_with_latest_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly court usage with the latest weather known at the time; the usage is stored once first."""
+    club = _club(spark, source_dir)
+    hourly = publish(occ.hourly_slot_counts(club.slots, club.params), f"{new_work_path(spark, 'usage_with_latest_weather')}/hourly")
+    return occ.usage_with_latest_weather(hourly, club.weather)
+
+
+def distinct_bookers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact number of booking members per segment, for every run of whole months.
+
+    Counted from a stored table that gives it for any period of whole days.
+    """
+    club = _club(spark, source_dir)
+    segment = ("age_group", "gender", "current_type_of_membership")
+    activity = activity_by_previous_day(club.reservation_events, "member_id", "reservation_date", segment)
+    stored = publish(activity, f"{new_work_path(spark, 'distinct_bookers_any_period')}/booker_activity")
+    runs = count_month_runs(stored, club.params.start_date, club.params.as_of, segment)
+    return runs.withColumnRenamed("events", "bookings")
+
+
 def court_gap_fragmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Free gaps between bookings per court and month, with the short ones counted."""
     club = _club(spark, source_dir)

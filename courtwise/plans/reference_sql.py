@@ -352,6 +352,45 @@ COURT_GAP_FRAGMENTATION_SQL = _with(
 
 BUILD_FCT_HOURLY_WEATHER_USAGE_SQL = _with(HOURLY, "SELECT * FROM hourly")
 
+PEAK_COURTS_IN_USE_SQL = _with(
+    SURVIVORS,
+    """booked AS (SELECT * FROM survivors WHERE reservation_type = 'Gereserveerd'),
+parts AS (
+    SELECT reservation_date, CAST(h AS INTEGER) AS hour, greatest(start_s, h * 3600) AS moment
+    FROM booked, range(0, 24) t(h) WHERE start_s < (h + 1) * 3600 AND end_s > h * 3600
+),
+counted AS (
+    SELECT p.reservation_date, p.hour, p.moment, count(DISTINCT b.court_number) AS courts
+    FROM (SELECT DISTINCT * FROM parts) p JOIN booked b
+      ON b.reservation_date = p.reservation_date AND b.start_s <= p.moment AND b.end_s > p.moment
+    GROUP BY ALL
+)
+SELECT reservation_date, hour, CAST(courts AS BIGINT) AS peak_courts, """ + _fmt("moment") + """ AS peak_start FROM counted
+QUALIFY row_number() OVER (PARTITION BY reservation_date, hour ORDER BY courts DESC, moment) = 1""",
+)
+
+
+def _latest(measure: str, value: str) -> str:
+    return f"(SELECT max_by({value}, datetime) FROM weather w WHERE w.{measure} IS NOT NULL AND w.datetime <= h.moment)"
+
+
+USAGE_WITH_LATEST_WEATHER_SQL = _with(
+    HOURLY,
+    f"""hours AS (
+    SELECT DISTINCT reservation_date, start_hour, CAST(reservation_date AS TIMESTAMP) + to_hours(start_hour) AS moment FROM hourly_counts
+),
+known AS (
+    SELECT reservation_date, start_hour, {_latest('temperature', 'temperature')} AS temperature,
+        {_latest('precipitation', 'precipitation')} AS precipitation, {_latest('wind_speed', 'wind_speed')} AS wind_speed,
+        least({_latest('temperature', 'datetime')}, {_latest('precipitation', 'datetime')},
+              {_latest('wind_speed', 'datetime')}) AS oldest_reading
+    FROM hours h
+)
+SELECT reservation_date, start_hour, court_number, booked_slots, available_slots, temperature, precipitation, wind_speed,
+    (temperature BETWEEN 10 AND 35) AND precipitation = 0 AND wind_speed <= 20 AS ideal_weather, oldest_reading
+FROM hourly_counts JOIN known USING (reservation_date, start_hour)""",
+)
+
 UTILIZATION_BY_WEATHER_SQL = _with(
     HOURLY,
     f"""SELECT ideal_weather, CAST(count(*) AS BIGINT) AS court_hours,
@@ -748,6 +787,16 @@ MEMBER_SEGMENT_ACTIVITY_SQL = _with(
     FROM events GROUP BY 1, 2, 3""",
 )
 
+DISTINCT_BOOKERS_ANY_PERIOD_SQL = _with(
+    RESERVATIONS + "," + MEMBERS + "," + EVENTS,
+    """months AS (SELECT strftime(m, '%Y-%m') AS month FROM range(DATE '2022-01-01', DATE '2024-07-01', INTERVAL 1 MONTH) t(m))
+SELECT f.month AS first_month, l.month AS last_month, age_group, gender, current_type_of_membership,
+       CAST(count(DISTINCT member_id) AS BIGINT) AS members, CAST(count(*) AS BIGINT) AS bookings
+FROM months f JOIN months l ON f.month <= l.month
+JOIN events e ON strftime(e.reservation_date, '%Y-%m') BETWEEN f.month AND l.month
+WHERE member_id IS NOT NULL GROUP BY ALL""",
+)
+
 MEMBER_BOOKING_FREQUENCY_SQL = _with(
     RESERVATIONS + "," + MEMBERS + "," + EVENTS,
     """SELECT member_id, CAST(count(*) AS BIGINT) AS bookings, CAST(sum(duration_in_mins) AS BIGINT) AS minutes,
@@ -989,4 +1038,7 @@ REFERENCE_SQL: dict[str, str] = {
     "audit_relationships": AUDIT_RELATIONSHIPS_SQL,
     "audit_weather_dst_duplicates": AUDIT_WEATHER_DST_DUPLICATES_SQL,
     "source_freshness": SOURCE_FRESHNESS_SQL,
+    "peak_courts_in_use": PEAK_COURTS_IN_USE_SQL,
+    "usage_with_latest_weather": USAGE_WITH_LATEST_WEATHER_SQL,
+    "distinct_bookers_any_period": DISTINCT_BOOKERS_ANY_PERIOD_SQL,
 }
