@@ -298,6 +298,11 @@ def player_match_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.player_match_records(_club(spark, source_dir).staged_matches)
 
 
+def player_strength_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players rated by whom they beat and whom they lost to, for seeding."""
+    return reports.player_strength_ratings(_club(spark, source_dir).staged_matches, new_work_path(spark, "player_strength_ratings"))
+
+
 def tournament_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.tournament_summary(_club(spark, source_dir).matches)
 

@@ -26,6 +26,7 @@ from courtwise.functions.clean import (
 )
 from courtwise.functions.metrics import pct_half_up_expr
 from courtwise.functions.predicates import precipitation_alerts
+from courtwise.operators.strengths import estimate_strengths
 
 
 def _month(col: str):
@@ -203,6 +204,22 @@ def player_match_records(matches: DataFrame) -> DataFrame:
     return agg.withColumn("win_pct", pct_half_up_expr("won", "decided"))
 
 
+def player_strength_ratings(matches: DataFrame, work: str) -> DataFrame:
+    """Ratings for seeding: who beats strong players rates higher; the mean is 1500.
+
+    Matches without two different players, or not won by one of them, don't
+    count. A lead of 400 points means winning ten times as often as losing.
+    Intermediate tables go below the new folder ``work``.
+    """
+    one, two, winner = (F.col(f"{name}_member_id") for name in ("player1", "player2", "winner"))
+    decided = matches.filter((one != two) & winner.isin(one, two)).select(winner.alias("winner"), F.when(winner == one, two).otherwise(one).alias("loser"))
+    strengths = estimate_strengths(decided, "winner", "loser", work)
+    return strengths.select(
+        F.col("player").alias("player_id"), "matches", F.col("wins").cast("bigint").alias("wins"),
+        (F.lit(1500.0) + 400 * F.col("strength") / F.log(F.lit(10.0))).alias("rating"),
+    )
+
+
 def tournament_summary(matches: DataFrame) -> DataFrame:
     """Per tournament: matches, distinct players, sets and minutes.
 

@@ -167,8 +167,10 @@ def stream_daily_court_stats(
     return spark.read.parquet(target)
 
 
-def _run(spark: SparkSession, input_dir: str, per_batch, checkpoint: str, max_files: int | None) -> None:
-    reader = spark.readStream.schema(raw_schema("court_usage"))
+def _run(
+    spark: SparkSession, input_dir: str, per_batch, checkpoint: str, max_files: int | None, source: str = "court_usage"
+) -> None:
+    reader = spark.readStream.schema(raw_schema(source))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(input_dir)
