@@ -4,9 +4,9 @@ Full windows are cut off long documents. The rest of each document falls
 into one of 64 length bins. All combinations of up to three bins that
 fill a window are enumerated, and non-negative least squares solves how
 often to repeat each so that together they use up the histogram of bins.
-The repeat counts are rounded down and dealt; documents left over are
-packed greedily: cut to fill what the combinations leave free, then laid
-end to end. Only left-over and over-long documents are cut.
+The repeat counts are rounded down and dealt, with documents that fill a
+window to the token. Those left over are packed greedily, longest first.
+A document shorter than a window is cut only where no whole one fits.
 
 Packing runs in groups of bounded size inside each partition, without a
 shuffle. What a group cannot place fills the next one; the last tokens of
@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import normalize
@@ -80,61 +79,92 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
+class Stock:
+    """Fragments shorter than a window, by their length."""
+
+    def __init__(self, window: int):
+        self.by_length: list[list[Fragment]] = [[] for _ in range(window)]
+        self.present = np.zeros(window, np.int64)
+        self.tokens = 0
+
+    def add(self, fragment: Fragment) -> None:
+        self.by_length[fragment[2]].append(fragment)
+        self.present[fragment[2]] += 1
+        self.tokens += fragment[2]
+
+    def take(self, length: int) -> Fragment:
+        fragment = self.by_length[length].pop()
+        self.present[length] -= 1
+        self.tokens -= fragment[2]
+        return fragment
+
+    def lengths(self, low: int, high: int) -> np.ndarray:
+        """Lengths from ``low`` to below ``high`` that are there, in ascending order."""
+        return np.flatnonzero(self.present[low:high]) + low
+
+    def exact(self, gap: int) -> list[int]:
+        """One or two lengths that fill the gap exactly, or none; of pairs, the most even one."""
+        if gap < len(self.present) and self.present[gap]:
+            return [gap]
+        shorter = np.arange(max(1, gap - len(self.present) + 1), gap // 2 + 1)
+        both = (self.present[shorter] > 0) & (self.present[gap - shorter] > (shorter * 2 == gap))
+        return [int(x := shorter[both][-1]), gap - int(x)] if both.any() else []
+
+    def fill(self, size: int) -> list[Fragment]:
+        """Fragments of ``size`` tokens together: whole ones, and a cut one only where none fits."""
+        out, gap = [], size
+        while gap:
+            whole = self.exact(gap) or self.lengths(1, gap)[-1:].tolist()
+            if whole:
+                out += map(self.take, whole)
+                gap -= sum(whole)
+            else:
+                # The longest one would open the next sequence; so no document is cut again and again.
+                row, start, length = self.take(self.lengths(gap, len(self.present))[-1])
+                out.append((row, start, gap))
+                self.add((row, start + gap, length - gap))
+                gap = 0
+        return out
+
+
 def pack_group(fragments: list[Fragment], window: int, last: bool) -> tuple[list[list[Fragment]], list[Fragment]]:
     """Sequences of exactly ``window`` tokens, and the fragments that fill less than one.
 
     With ``last``, those too are sequences, each of a power of two tokens.
     """
     sequences: list[list[Fragment]] = []
-    by_bin: dict[int, list[Fragment]] = defaultdict(list)
-    unit = -(-window // BINS)
-    bins = -(-window // unit)
+    stock = Stock(window)
     for row, start, length in fragments:
         while length >= window:
             sequences.append([(row, start, window)])
             start, length = start + window, length - window
         if length:
-            by_bin[-(-length // unit)].append((row, start, length))
+            stock.add((row, start, length))
+    unit = -(-window // BINS)
+    bins = -(-window // unit)
+    lengths = np.arange(window)
     shapes = fill_shapes(bins)
-    histogram = np.array([len(by_bin[size]) for size in range(bins + 1)], float)
+    histogram = np.bincount((lengths + unit // 2) // unit, stock.present, bins + 1)
     repeats = np.floor(nonnegative_least_squares(shapes, histogram) + 1e-6).astype(int)
-    dealt: list[list[Fragment]] = []
     for column in np.flatnonzero(repeats):
-        sizes = [(size, int(shapes[size, column])) for size in np.flatnonzero(shapes[:, column])]
-        for _ in range(min(repeats[column], *(len(by_bin[size]) // n for size, n in sizes))):
-            dealt.append([by_bin[size].pop() for size, n in sizes for _ in range(n)])
-    rest = [f for size in sorted(by_bin, reverse=True) for f in by_bin[size]]
-    space = sum(window - sum(f[2] for f in s) for s in dealt)
-    stock = sum(f[2] for f in rest)
-    while space > stock:  # too little is left to fill every gap: take a combination apart
-        parts = dealt.pop()
-        size = sum(f[2] for f in parts)
-        rest += parts
-        space, stock = space - (window - size), stock + size
-    rest.reverse()
-
-    def take(amount: int) -> list[Fragment]:
-        """The next tokens of the left-over documents."""
-        out = []
-        while amount:
-            row, start, length = rest.pop()
-            used = min(length, amount)
-            out.append((row, start, used))
-            amount -= used
-            if used < length:
-                rest.append((row, start + used, length - used))
-        return out
-
-    sequences += (s + take(window - sum(f[2] for f in s)) for s in dealt)
-    stock -= space
-    while stock >= window:
-        sequences.append(take(window))
-        stock -= window
-    while last and stock:
-        size = 1 << stock.bit_length() - 1
-        sequences.append(take(size))
-        stock -= size
-    return sequences, rest
+        # The longest bin gives one document; the one or two others are those that fill the window exactly.
+        longest = int(np.flatnonzero(shapes[:, column])[-1])
+        wanted = repeats[column]
+        for length in stock.lengths(max(1, longest * unit - unit // 2), min(window, longest * unit + unit - unit // 2)).tolist():
+            while wanted and stock.present[length]:
+                first = stock.take(length)
+                others = stock.exact(window - length)
+                if not others:
+                    stock.add(first)
+                    break
+                sequences.append([first, *map(stock.take, others)])
+                wanted -= 1
+    while stock.tokens >= window:
+        longest = stock.take(stock.lengths(1, window)[-1])
+        sequences.append([longest, *stock.fill(window - longest[2])])
+    while last and stock.tokens:
+        sequences.append(stock.fill(1 << stock.tokens.bit_length() - 1))
+    return sequences, [f for same in stock.by_length for f in same]
 
 
 class WordIds:

@@ -82,13 +82,18 @@ def test_packing_places_every_token_once_without_padding(docs):
         assert total == 256 or (total < 256 and total & (total - 1) == 0)
 
 
-def test_packing_cuts_few_documents():
-    lengths = np.random.default_rng(1).integers(1, 2048, 3000).tolist()
+@pytest.mark.parametrize(("typical", "share"), [(5.9, 0.02), (6.9, 0.7)])
+def test_packing_cuts_few_documents(typical, share):
+    """Laid end to end, nearly every window would cut a document."""
+    lengths = np.clip(np.random.default_rng(1).lognormal(typical, 0.7, 4000), 1, 9000).astype(int).tolist()
     sequences, rest = pack_group([(i, 0, n) for i, n in enumerate(lengths)], 2048, last=False)
     assert all(sum(f[2] for f in s) == 2048 for s in sequences)
     assert sum(f[2] for f in rest) < 2048
-    cut = [row for row, pieces in Counter(f[0] for s in sequences for f in s).items() if pieces > 1]
-    assert len(cut) < 0.4 * len(lengths)
+    pieces = Counter(f[0] for s in sequences for f in s)
+    cuts = sum(n - 1 - lengths[row] // 2048 for row, n in pieces.items() if n > 1)
+    assert cuts < share * len(sequences)
+    ends, rest = pack_group(rest, 2048, last=True)
+    assert not rest and all(sum(f[2] for f in s).bit_count() == 1 for s in ends)
 
 
 def test_quality_rules_reject_outliers(spark):
