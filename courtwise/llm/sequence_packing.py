@@ -38,6 +38,8 @@ from .per_text import joined, slices
 
 BINS = 64
 GROUP_TOKENS = 4_000_000
+OUTPUT_TOKENS = 500_000  # tokens that leave a group at a time
+CACHED_WORDS = 200_000  # a task's memory must not grow with the words of its texts
 # Separators that Python counts as white space and tokenizers as ordinary characters.
 FALSE_SPACE = r"[\x1c-\x1f]"
 # Signs that tokenizers part from the letters before them.
@@ -174,7 +176,7 @@ class WordIds:
     what lies between apart.
     """
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -237,11 +239,18 @@ def pack_documents(df: DataFrame, tokenizer: str, end_id: int, window: int = 204
         docs: list[tuple] = []  # id, ids, and for documents begun in an earlier group, where they go on
         fragments: list[Fragment] = []
 
+        def record_batch(columns: list[list]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
         def emit(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal sequence_id, docs, fragments
             sequences, rest = pack_group(fragments, window, last)
             columns: list[list] = [[] for _ in names]
+            tokens = 0
             for sequence in sequences:
+                if tokens >= OUTPUT_TOKENS:
+                    yield record_batch(columns)
+                    columns, tokens = [[] for _ in names], 0
                 offset = 0
                 for row, start, length in sequence:
                     name, ids = docs[row]
@@ -250,11 +259,12 @@ def pack_documents(df: DataFrame, tokenizer: str, end_id: int, window: int = 204
                         column.append(value)
                     offset += length
                 sequence_id += 1
+                tokens += offset
             kept = sorted({row for row, _, _ in rest})
             place = {row: i for i, row in enumerate(kept)}
             docs = [docs[row] for row in kept]
             fragments = [(place[row], start, length) for row, start, length in rest]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+            yield record_batch(columns)
 
         types = None
         waiting = 0

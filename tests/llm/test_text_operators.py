@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from courtwise.llm.language_models import identify, train
 from courtwise.llm.pair_index_codec import decode_ids, encode_texts
 from courtwise.llm.quality_outliers import COUNTS, judge_documents, summed_cells, text_statistics
 from courtwise.llm.reply_trees import format_trees, read_loss_text, read_turns
-from courtwise.llm.sequence_packing import pack_documents, pack_group
+from courtwise.llm.sequence_packing import WordIds, pack_documents, pack_group
 from courtwise.llm.shingle_join import linked_in_block, near_duplicates
 from courtwise.llm.token_counts import count_tokens, longest_prefix, tokens_of_prefix
 
@@ -82,6 +83,15 @@ def test_packing_places_every_token_once_without_padding(docs):
         assert total == 256 or (total < 256 and total & (total - 1) == 0)
 
 
+def test_word_cache_does_not_grow_with_the_texts():
+    """Made-up words, each seen once."""
+    path, _ = tokenizer("word_bpe_49k.json")
+    words = WordIds(path)
+    for start in range(0, 250_000, 50_000):
+        words.encode(pa.array([" ".join(f"w{i}" for i in range(start, start + 50_000))]))
+    assert len(words.known) <= 200_000
+
+
 @pytest.mark.parametrize(("typical", "share"), [(5.9, 0.02), (6.9, 0.7)])
 def test_packing_cuts_few_documents(typical, share):
     """Laid end to end, nearly every window would cut a document."""
