@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtwise.operators.contract import ContractError, enforce_contract, schema_drift
 from courtwise.plans.contracts import schema_of
-from courtwise.sources.ingest import ingest_member_extracts, sanitize_headers
+from courtwise.sources.ingest import ingest_csv, ingest_member_extracts, sanitize_headers
 
 
 def _write(path: str, text: str, bom: bool = False) -> None:
@@ -31,6 +31,31 @@ def test_semicolon_csv_with_bom_round_trips_without_personal_columns(spark, work
     assert rows == [("1", "UTRECHT", "1,5", None), ("2", None, "3", None), ("3", 'De "Bilt"', None, "1/2/2020")]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_large_csv_is_read_by_many_tasks(spark, workdir, ending):
+    """Made-up fields, with quotes, separators and line ends inside; blocks are so small that records lie across them."""
+    import csv
+
+    from courtwise.session import local_path
+
+    odd = ["", "x", "a,b", 'say "hi"', f"two{ending}lines", f'"{ending}{ending},"",', "long " * 30 + ending + "end", 'in"side', " space "]
+    rows = [[str(i), odd[i % len(odd)], odd[i * 7 % len(odd)]] for i in range(150)]
+    base = local_path(workdir)
+    _write(base, "")
+    with open(f"{base}/part-0.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, lineterminator=ending).writerows([["id", "first", "second one"], *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        df = ingest_csv(spark, base)
+        tasks = df.select(F.spark_partition_id()).distinct().count()
+        found = sorted((tuple(r) for r in df.collect()), key=lambda r: int(r[0]))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert df.columns == ["id", "first", "second one"] and tasks > 1
+    assert found == [tuple(v or None for v in row) for row in rows]
+
+
 def test_colliding_headers_fail(spark):
     df = spark.createDataFrame([(1, 2)], "`Lid sinds` int, `lid-sinds` int")
     with pytest.raises(ValueError, match="both become"):
