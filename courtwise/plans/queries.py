@@ -347,8 +347,9 @@ def duplicate_booking_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_court_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Booked slots per court and day of the latest month, forecast from the months before."""
-    return forecast.forecast_court_demand(_club(spark, source_dir).daily_court_stats, month_start(AS_OF) - dt.timedelta(days=1))
+    """Booked slots per court and day of the latest month, forecast from the months before; the daily statistics are stored once first."""
+    daily = publish(_club(spark, source_dir).daily_court_stats, f"{new_work_path(spark, 'forecast_court_demand')}/daily")
+    return forecast.forecast_court_demand(daily, month_start(AS_OF) - dt.timedelta(days=1))
 
 
 # --- Audits ---------------------------------------------------------------------------------
