@@ -130,6 +130,8 @@ def test_placed_intervals_never_overlap_and_none_left_over_fits(spark):
     moved = [(f"m{i}", rng.randrange(5), rng.choice([*courts, None]), s, s + rng.choice([10, 15, 30]), False) for i, s in enumerate(rng.choices(range(0, 80, 5), k=60))]
     df = spark.createDataFrame([*kept, *moved], "id string, day int, court long, s int, e int, fixed boolean").withColumn("courts", F.lit(courts))
     got = place_intervals(df, "day", "court", "s", "e", "fixed", "courts", "new").collect()
+    # One list for all rows gives the same places.
+    assert sorted(map(str, place_intervals(df.drop("courts"), "day", "court", "s", "e", "fixed", courts, "new").collect())) == sorted(map(str, got))
     assert sorted((r.id, r.day, r.court, r.s, r.e) for r in got if r.court) == sorted(r[:5] for r in moved if r[2]) and len(got) == len(moved)
     taken = [(d, c, s, e) for _, d, c, s, e, _ in kept] + [(r.day, r.new, r.s, r.e) for r in got if r.new]
     clash = lambda a, b: a[:2] == b[:2] and a[2] < b[3] and b[2] < a[3]
