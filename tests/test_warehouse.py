@@ -33,6 +33,22 @@ def test_compare_counts_every_row_once(spark):
     assert tuple(compare_tables(one.limit(0), two, ["id"]).first()) == (0, 0, 0, 7, None)
 
 
+def test_compare_matches_copies_and_missing_keys(spark):
+    first = [(1, "a", 1.0)] * 3 + [(1, "b", 1.0), (None, None, None), (None, "n", 1.0), (2, "z", float("nan"))]
+    second = [(1, "a", 1.0), (1, "a", 2.0), (None, None, None), (None, None, None), (2, "z", float("nan")), (3, None, None)]
+    one, two = spark.createDataFrame(first, ROW), spark.createDataFrame(second, ROW)
+    assert tuple(compare_tables(one, two, ["id"]).first()) == (3, 2, 2, 1, "name,v")
+    assert tuple(compare_tables(two, one, ["id"]).first()) == (3, 2, 1, 2, "name,v")
+
+
+@pytest.mark.parametrize("key", [(), ("id",)])
+def test_compare_reads_each_table_once(spark, workdir, capsys, key):
+    for side in ("one", "two"):
+        spark.createDataFrame([(1, side, 1.0)], ROW).write.parquet(f"{workdir}/{side}")
+    compare_tables(spark.read.parquet(f"{workdir}/one"), spark.read.parquet(f"{workdir}/two"), key).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
 def test_forecast_ignores_the_future_and_learns_weekdays(spark):
     days = [dt.date(2023, 1, 1) + dt.timedelta(i) for i in range(547)]
     busy = lambda court, day: 3 * court + (6 if day.weekday() >= 5 else 0)
